@@ -230,6 +230,47 @@ def irate(samples: DataFrame, grid: Grid) -> DataFrame:
     return _window_result(wins, _irate_from_window(F.col("w")), "irate")
 
 
+# ------------------------------------------------------------------ vector sources
+
+class SampleVectors:
+    """Instant, rate and irate vectors computed from raw samples on a grid."""
+
+    def __init__(self, samples: DataFrame, grid: Grid):
+        self.samples, self.grid = samples, grid
+
+    def instant(self, cond: Column) -> DataFrame:
+        return instant(self.samples.where(cond), self.grid)
+
+    def rate(self, cond: Column) -> DataFrame:
+        return rate(self.samples.where(cond), self.grid)
+
+    def irate(self, cond: Column) -> DataFrame:
+        return irate(self.samples.where(cond), self.grid)
+
+
+class WindowVectors:
+    """The same vectors computed from stored per-(series, step) windows
+    (``metric, lkey, t_us, w``), as a stream produces them."""
+
+    def __init__(self, wins: DataFrame, window_s: int = 300):
+        self.wins = wins.withColumn("labels", F.map_from_entries("lkey"))
+        self.window_s = window_s
+
+    def instant(self, cond: Column) -> DataFrame:
+        w = self.wins.where(cond)
+        last = F.element_at(F.col("w"), -1)
+        return w.select("metric", "labels", "lkey", F.timestamp_micros("t_us").alias("t"),
+                        last["value"].alias("value"), F.timestamp_micros(last["us"]).alias("sample_ts"))
+
+    def rate(self, cond: Column) -> DataFrame:
+        w = self.wins.where(cond & is_counter(F.col("metric")))
+        return _window_result(w, _rate_from_window(F.col("w"), F.col("t_us"), self.window_s), "rate")
+
+    def irate(self, cond: Column) -> DataFrame:
+        w = self.wins.where(cond & is_counter(F.col("metric")))
+        return _window_result(w, _irate_from_window(F.col("w")), "irate")
+
+
 # ------------------------------------------------------------------ combining
 
 def aggregate_series(df: DataFrame, value: str, fn: str, by: list[str] = (), out: str | None = None) -> DataFrame:

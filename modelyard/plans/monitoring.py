@@ -102,35 +102,39 @@ DEFAULT_RELABEL_RULES = [
 
 # ---------------------------------------------------------------- panels
 
-def _instant_of(s: DataFrame, sel: Selector, grid: Grid) -> DataFrame:
-    return ts.instant(ts.select_series(s, sel), grid)
+def _vectors(spark: SparkSession, root: str, grid: Grid):
+    return ts.SampleVectors(samples(spark, root), grid)
 
 
-def _replicas(s: DataFrame, grid: Grid) -> DataFrame:
-    return ts.aggregate_series(_instant_of(s, SELECTORS["replicas"], grid), "value", "sum", out="replicas")
+def _instant_of(v, sel: Selector) -> DataFrame:
+    return v.instant(sel.column())
+
+
+def _replicas(v) -> DataFrame:
+    return ts.aggregate_series(_instant_of(v, SELECTORS["replicas"]), "value", "sum", out="replicas")
 
 
 def predictor_replicas(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return _replicas(samples(spark, root), grid)
+    return _replicas(_vectors(spark, root, grid))
 
 
-def _gpu(s: DataFrame, grid: Grid) -> DataFrame:
-    return ts.aggregate_series(_instant_of(s, Selector("nvidia_gpu_duty_cycle"), grid), "value", "avg",
+def _gpu(v) -> DataFrame:
+    return ts.aggregate_series(_instant_of(v, Selector("nvidia_gpu_duty_cycle")), "value", "avg",
                                out="duty_cycle")
 
 
 def gpu_duty_cycle(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return _gpu(samples(spark, root), grid)
+    return _gpu(_vectors(spark, root, grid))
 
 
-def _cpu(s: DataFrame, grid: Grid) -> DataFrame:
-    idle = ts.irate(ts.select_series(s, SELECTORS["cpu_idle"]), grid)
+def _cpu(v) -> DataFrame:
+    idle = v.irate(SELECTORS["cpu_idle"].column())
     mean = ts.aggregate_series(idle, "irate", "avg", ["instance"], out="m")
     return mean.select("instance", "t", ((F.lit(1.0) - F.col("m")) * 100).alias("usage_percent"))
 
 
 def node_cpu_usage(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return _cpu(samples(spark, root), grid)
+    return _cpu(_vectors(spark, root, grid))
 
 
 def _used_percent(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -138,51 +142,51 @@ def _used_percent(a: DataFrame, b: DataFrame) -> DataFrame:
     return m.withColumn("usage_percent", (F.lit(1.0) - F.try_divide(F.col("_a"), F.col("_b"))) * 100)
 
 
-def _memory(s: DataFrame, grid: Grid) -> DataFrame:
-    avail = _instant_of(s, Selector("node_memory_MemAvailable_bytes"), grid)
-    total = _instant_of(s, Selector("node_memory_MemTotal_bytes"), grid)
+def _memory(v) -> DataFrame:
+    avail = _instant_of(v, Selector("node_memory_MemAvailable_bytes"))
+    total = _instant_of(v, Selector("node_memory_MemTotal_bytes"))
     m = _used_percent(avail, total)
     return m.select("labels", F.try_element_at("labels", F.lit("instance")).alias("instance"), "t",
                     "usage_percent")
 
 
 def node_memory_usage(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return _memory(samples(spark, root), grid)
+    return _memory(_vectors(spark, root, grid))
 
 
-def _disk(s: DataFrame, grid: Grid) -> DataFrame:
-    m = _used_percent(_instant_of(s, SELECTORS["fs_free"], grid), _instant_of(s, SELECTORS["fs_size"], grid))
+def _disk(v) -> DataFrame:
+    m = _used_percent(_instant_of(v, SELECTORS["fs_free"]), _instant_of(v, SELECTORS["fs_size"]))
     return m.select("labels", F.try_element_at("labels", F.lit("instance")).alias("instance"),
                     F.try_element_at("labels", F.lit("mountpoint")).alias("mountpoint"), "t", "usage_percent")
 
 
 def node_disk_usage(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return _disk(samples(spark, root), grid)
+    return _disk(_vectors(spark, root, grid))
 
 
-def _resources(s: DataFrame, grid: Grid) -> DataFrame:
+def _resources(v) -> DataFrame:
     parts = []
     for kind, sel in (("requests", "res_requests"), ("limits", "res_limits")):
-        agg = ts.aggregate_series(_instant_of(s, SELECTORS[sel], grid), "value", "sum", ["resource"], out="total")
+        agg = ts.aggregate_series(_instant_of(v, SELECTORS[sel]), "value", "sum", ["resource"], out="total")
         parts.append(agg.select(F.lit(kind).alias("kind"), "resource", "t", "total"))
     return parts[0].unionByName(parts[1])
 
 
 def predictor_resources(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return _resources(samples(spark, root), grid)
+    return _resources(_vectors(spark, root, grid))
 
 
-def _containers(s: DataFrame, grid: Grid) -> DataFrame:
-    inst = _instant_of(s, Selector("kube_pod_container_status_running"), grid)
+def _containers(v) -> DataFrame:
+    inst = _instant_of(v, Selector("kube_pod_container_status_running"))
     return ts.aggregate_series(inst, "value", "sum", ["namespace"], out="running")
 
 
 def running_containers(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return _containers(samples(spark, root), grid)
+    return _containers(_vectors(spark, root, grid))
 
 
-def _latency(s: DataFrame, grid: Grid) -> DataFrame:
-    rates = ts.rate(s.where(F.col("metric").startswith("model_prediction_duration_seconds_")), grid)
+def _latency(v) -> DataFrame:
+    rates = v.rate(F.col("metric").startswith("model_prediction_duration_seconds_"))
     total = rates.where(F.col("metric") == "model_prediction_duration_seconds_sum")
     count = rates.where(F.col("metric") == "model_prediction_duration_seconds_count")
     m = ts.match_series(total, count, "rate", "rate")
@@ -191,25 +195,24 @@ def _latency(s: DataFrame, grid: Grid) -> DataFrame:
 
 
 def prediction_latency(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return _latency(samples(spark, root), grid)
+    return _latency(_vectors(spark, root, grid))
 
 
-def _request_rates(s: DataFrame, grid: Grid) -> DataFrame:
-    return ts.rate(s.where(F.col("metric").isin("model_prediction_requests_total",
-                                                 "model_prediction_errors_total")), grid)
+def _request_rates(v) -> DataFrame:
+    return v.rate(F.col("metric").isin("model_prediction_requests_total", "model_prediction_errors_total"))
 
 
-def _requests(s: DataFrame, grid: Grid) -> DataFrame:
-    r = _request_rates(s, grid).where(F.col("metric") == "model_prediction_requests_total")
+def _requests(v) -> DataFrame:
+    r = _request_rates(v).where(F.col("metric") == "model_prediction_requests_total")
     return ts.aggregate_series(r, "rate", "sum", ["service"], out="requests_per_second")
 
 
 def request_rate(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return _requests(samples(spark, root), grid)
+    return _requests(_vectors(spark, root, grid))
 
 
-def _errors(s: DataFrame, grid: Grid) -> DataFrame:
-    r = _request_rates(s, grid)
+def _errors(v) -> DataFrame:
+    r = _request_rates(v)
     err = r.where(F.col("metric") == "model_prediction_errors_total")
     req = r.where(F.col("metric") == "model_prediction_requests_total")
     per = (ts.aggregate_series(err, "rate", "sum", ["service"], out="e")
@@ -223,7 +226,7 @@ def _errors(s: DataFrame, grid: Grid) -> DataFrame:
 
 
 def error_ratio(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return _errors(samples(spark, root), grid)
+    return _errors(_vectors(spark, root, grid))
 
 
 def _labels_of(**named) -> F.Column:
@@ -232,30 +235,30 @@ def _labels_of(**named) -> F.Column:
     return F.create_map(*[x for k, v in named.items() for x in (F.lit(k), v)])
 
 
-def dashboard(s: DataFrame, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+def dashboard(v) -> DataFrame:
     """The nine panels as one long table (panel, legend, labels, t, value)."""
-    lat = _latency(s, grid).select(F.lit("prediction_latency").alias("panel"), F.col("service").alias("legend"),
+    lat = _latency(v).select(F.lit("prediction_latency").alias("panel"), F.col("service").alias("legend"),
                                    "labels", "t", F.col("seconds").alias("value"))
-    req = _requests(s, grid).select(F.lit("request_rate").alias("panel"), F.col("service").alias("legend"),
+    req = _requests(v).select(F.lit("request_rate").alias("panel"), F.col("service").alias("legend"),
                                     _labels_of(service=F.col("service")).alias("labels"), "t",
                                     F.col("requests_per_second").alias("value"))
-    err = _errors(s, grid).where(F.col("service").isNotNull()).select(
+    err = _errors(v).where(F.col("service").isNotNull()).select(
         F.lit("error_rate").alias("panel"), F.col("service").alias("legend"),
         _labels_of(service=F.col("service")).alias("labels"), "t", F.col("error_percent").alias("value"))
-    res = _resources(s, grid).select(
+    res = _resources(v).select(
         F.concat(F.lit("resource_"), F.col("kind")).alias("panel"),
         F.concat(F.when(F.col("kind") == "requests", F.lit("Requests - ")).otherwise(F.lit("Limits - ")),
                  F.col("resource")).alias("legend"),
         _labels_of(resource=F.col("resource")).alias("labels"), "t", F.col("total").alias("value"))
-    cpu = _cpu(s, grid).select(F.lit("cpu_usage").alias("panel"), F.col("instance").alias("legend"),
+    cpu = _cpu(v).select(F.lit("cpu_usage").alias("panel"), F.col("instance").alias("legend"),
                                _labels_of(instance=F.col("instance")).alias("labels"), "t",
                                F.col("usage_percent").alias("value"))
-    mem = _memory(s, grid).select(F.lit("memory_usage").alias("panel"), F.col("instance").alias("legend"),
+    mem = _memory(v).select(F.lit("memory_usage").alias("panel"), F.col("instance").alias("legend"),
                                   "labels", "t", F.col("usage_percent").alias("value"))
-    disk = _disk(s, grid).select(F.lit("disk_usage").alias("panel"),
+    disk = _disk(v).select(F.lit("disk_usage").alias("panel"),
                                  F.concat_ws(" - ", "instance", "mountpoint").alias("legend"),
                                  "labels", "t", F.col("usage_percent").alias("value"))
-    run = _containers(s, grid).select(F.lit("running_containers").alias("panel"), F.col("namespace").alias("legend"),
+    run = _containers(v).select(F.lit("running_containers").alias("panel"), F.col("namespace").alias("legend"),
                                       _labels_of(namespace=F.col("namespace")).alias("labels"), "t",
                                       F.col("running").alias("value"))
     out = lat
@@ -265,28 +268,28 @@ def dashboard(s: DataFrame, grid: Grid = DASHBOARD_GRID) -> DataFrame:
 
 
 def monitoring_dashboard(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return dashboard(samples(spark, root), grid)
+    return dashboard(_vectors(spark, root, grid))
 
 
-def alert_series(s: DataFrame, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+def alert_series(v) -> DataFrame:
     """The value series each alert rule compares, as (alert, labels, t, value)."""
     empty = _labels_of()
     parts = [
-        _latency(s, grid).select(F.lit("ModelPredictionLatencyHigh").alias("alert"), "labels", "t",
+        _latency(v).select(F.lit("ModelPredictionLatencyHigh").alias("alert"), "labels", "t",
                                  F.col("seconds").alias("value")),
-        _errors(s, grid).where(F.col("service").isNull()).select(
+        _errors(v).where(F.col("service").isNull()).select(
             F.lit("ModelPredictionErrorRateHigh").alias("alert"), empty.alias("labels"), "t",
             F.col("error_ratio").alias("value")),
-        _replicas(s, grid).select(F.lit("ModelReplicaCountHigh").alias("alert"), empty.alias("labels"), "t",
+        _replicas(v).select(F.lit("ModelReplicaCountHigh").alias("alert"), empty.alias("labels"), "t",
                                   F.col("replicas").alias("value")),
-        _gpu(s, grid).select(F.lit("GPUUtilizationLow").alias("alert"), empty.alias("labels"), "t",
+        _gpu(v).select(F.lit("GPUUtilizationLow").alias("alert"), empty.alias("labels"), "t",
                              F.col("duty_cycle").alias("value")),
-        _cpu(s, grid).select(F.lit("NodeCPUUsageHigh").alias("alert"),
+        _cpu(v).select(F.lit("NodeCPUUsageHigh").alias("alert"),
                              _labels_of(instance=F.col("instance")).alias("labels"), "t",
                              F.col("usage_percent").alias("value")),
-        _memory(s, grid).select(F.lit("NodeMemoryUsageHigh").alias("alert"), "labels", "t",
+        _memory(v).select(F.lit("NodeMemoryUsageHigh").alias("alert"), "labels", "t",
                                 F.col("usage_percent").alias("value")),
-        _disk(s, grid).select(F.lit("DiskUsageHigh").alias("alert"), "labels", "t",
+        _disk(v).select(F.lit("DiskUsageHigh").alias("alert"), "labels", "t",
                               F.col("usage_percent").alias("value")),
     ]
     out = parts[0]
@@ -296,7 +299,7 @@ def alert_series(s: DataFrame, grid: Grid = DASHBOARD_GRID) -> DataFrame:
 
 
 def alert_evaluation(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
-    return ts.alert_states(alert_series(samples(spark, root), grid), ALERT_RULES, grid)
+    return ts.alert_states(alert_series(_vectors(spark, root, grid)), ALERT_RULES, grid)
 
 
 RETENTION_AS_OF = dt.datetime(2026, 11, 15, 21, 30, tzinfo=UTC)
