@@ -43,9 +43,10 @@ ALERT_SCHEMA = ("alert string, labels map<string,string>, t timestamp, state str
 
 
 def sample_stream(spark: SparkSession, folder: str, table: str = "metric_samples",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The samples as a stream with their declared schema."""
-    r = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
+                  max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
+    """The samples as a stream with their declared schema (files matching
+    ``pattern``, by default the table's own file)."""
+    r = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}.parquet")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(folder)
