@@ -225,3 +225,27 @@ def apply_standardize(df: DataFrame, stats: ScalerStats) -> DataFrame:
         c: (F.col(c) - F.lit(stats.mean[c])) / F.lit(stats.scale[c])
         for c in stats.mean if stats.mean[c] is not None
     })
+
+
+# ---------------------------------------------------------------- sample transforms
+
+def scale_unit(col: str) -> Column:
+    """Each element of a float array divided by 255, without clipping."""
+    return F.transform(F.col(col), lambda x: (x / F.lit(255.0)).cast("float"))
+
+
+def map_samples(df: DataFrame, fn, schema: str | None = None) -> DataFrame:
+    """Apply a caller's transform to every sample.
+
+    ``fn`` is either a function from a Column to a Column (applied to the
+    ``features`` array inside the JVM) or, with ``schema``, a function from a
+    pandas DataFrame to a pandas DataFrame run on Arrow batches.
+    """
+    if schema is None:
+        return df.withColumn("features", fn(F.col("features")))
+
+    def run(batches):
+        for pdf in batches:
+            yield fn(pdf)
+
+    return df.mapInPandas(run, schema)

@@ -67,3 +67,13 @@ def nan_to_null(col: str | Column) -> Column:
 
 def with_nan_as_null(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in cols})
+
+
+def read_csv_table(spark: SparkSession, uri: str, name: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """A header CSV of a known table, read in place with its declared schema.
+
+    The URI may name any file system Spark reads (local, HDFS, object stores);
+    nothing is downloaded first. Empty fields are NULL.
+    """
+    return (spark.read.schema(SCHEMAS[name]).option("header", True).option("dateFormat", date_format)
+            .option("mode", "FAILFAST").csv(uri))
