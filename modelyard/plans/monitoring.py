@@ -416,3 +416,110 @@ METRIC_RETENTION_SQL = """
 SELECT metric, CAST(labels::JSON AS MAP(VARCHAR, VARCHAR)) AS labels, ts, value, ingested_at
 FROM metric_samples WHERE ts >= TIMESTAMPTZ '2026-10-31 21:30:00+00'
 """
+
+SERIES_SELECTION_SQL = """
+WITH s AS (SELECT DISTINCT metric, labels, ts FROM metric_samples),
+l AS (SELECT *, coalesce(json_extract_string(labels, '$.namespace'), '') AS ns,
+             coalesce(json_extract_string(labels, '$.deployment'), '') AS dep,
+             coalesce(json_extract_string(labels, '$.container'), '') AS ctr,
+             coalesce(json_extract_string(labels, '$.mode'), '') AS mode,
+             coalesce(json_extract_string(labels, '$.fstype'), '') AS fstype FROM s),
+m AS (
+  SELECT 'replicas' AS selector, * FROM l WHERE metric = 'kube_deployment_spec_replicas' AND ns = 'kubeflow'
+         AND regexp_full_match(dep, '.*-predictor-.*')
+  UNION ALL SELECT 'cpu_idle', * FROM l WHERE metric = 'node_cpu_seconds_total' AND mode = 'idle'
+  UNION ALL SELECT 'fs_free', * FROM l WHERE metric = 'node_filesystem_free_bytes' AND fstype <> 'tmpfs'
+  UNION ALL SELECT 'fs_size', * FROM l WHERE metric = 'node_filesystem_size_bytes' AND fstype <> 'tmpfs'
+  UNION ALL SELECT 'res_requests', * FROM l WHERE metric = 'kube_pod_container_resource_requests'
+         AND ns = 'kubeflow' AND regexp_full_match(ctr, '.*-predictor-.*')
+  UNION ALL SELECT 'res_limits', * FROM l WHERE metric = 'kube_pod_container_resource_limits'
+         AND ns = 'kubeflow' AND regexp_full_match(ctr, '.*-predictor-.*'))
+SELECT selector, metric, CAST(labels::JSON AS MAP(VARCHAR, VARCHAR)) AS labels, count(DISTINCT ts) AS n_samples
+FROM m GROUP BY selector, metric, labels
+"""
+
+NODE_DISK_USAGE_SQL = f"""
+WITH i AS ({INSTANT_SAMPLES_SQL}),
+a AS (SELECT * FROM i WHERE metric = 'node_filesystem_free_bytes' AND coalesce(labels['fstype'], '') <> 'tmpfs'),
+b AS (SELECT * FROM i WHERE metric = 'node_filesystem_size_bytes' AND coalesce(labels['fstype'], '') <> 'tmpfs')
+SELECT a.labels, a.labels['instance'] AS instance, a.labels['mountpoint'] AS mountpoint, a.t,
+       (1 - CASE WHEN b.value = 0 THEN NULL ELSE a.value / b.value END) * 100 AS usage_percent
+FROM a JOIN b ON a.labels = b.labels AND a.t = b.t
+"""
+
+PREDICTOR_RESOURCES_SQL = f"""
+WITH i AS ({INSTANT_SAMPLES_SQL}),
+p AS (SELECT *, CASE metric WHEN 'kube_pod_container_resource_requests' THEN 'requests' ELSE 'limits' END AS kind
+      FROM i WHERE metric IN ('kube_pod_container_resource_requests', 'kube_pod_container_resource_limits')
+        AND coalesce(labels['namespace'], '') = 'kubeflow'
+        AND regexp_full_match(coalesce(labels['container'], ''), '.*-predictor-.*'))
+SELECT kind, coalesce(labels['resource'], '') AS resource, t, sum(value) AS total FROM p GROUP BY ALL
+"""
+
+PREDICTION_LATENCY_SQL = f"""
+WITH r AS ({COUNTER_RATE_SQL}),
+a AS (SELECT * FROM r WHERE metric = 'model_prediction_duration_seconds_sum'),
+b AS (SELECT * FROM r WHERE metric = 'model_prediction_duration_seconds_count')
+SELECT a.labels, coalesce(a.labels['service'], '') AS service, a.t,
+       CASE WHEN b.rate = 0 THEN NULL ELSE a.rate / b.rate END AS seconds
+FROM a JOIN b ON a.labels = b.labels AND a.t = b.t
+"""
+
+ERROR_RATIO_SQL = f"""
+WITH r AS ({COUNTER_RATE_SQL}),
+e AS (SELECT coalesce(labels['service'], '') AS service, t, sum(rate) AS e FROM r
+      WHERE metric = 'model_prediction_errors_total' GROUP BY ALL),
+q AS (SELECT coalesce(labels['service'], '') AS service, t, sum(rate) AS r FROM r
+      WHERE metric = 'model_prediction_requests_total' GROUP BY ALL),
+ea AS (SELECT t, sum(e) AS e FROM e GROUP BY t),
+qa AS (SELECT t, sum(r) AS r FROM q GROUP BY t),
+per AS (SELECT e.service, e.t, e.e, q.r FROM e JOIN q ON e.service = q.service AND e.t = q.t),
+tot AS (SELECT NULL::VARCHAR AS service, coalesce(ea.t, qa.t) AS t, ea.e, qa.r FROM ea FULL JOIN qa ON ea.t = qa.t),
+u AS (SELECT * FROM per UNION ALL SELECT * FROM tot)
+SELECT service, t, CASE WHEN r = 0 THEN NULL ELSE e / r END AS error_ratio,
+       100 * CASE WHEN r = 0 THEN NULL ELSE e / r END AS error_percent FROM u
+"""
+
+ALERT_EVALUATION_SQL = f"""
+WITH v AS (
+  SELECT 'ModelPredictionLatencyHigh' AS alert, labels, t, seconds AS value FROM ({PREDICTION_LATENCY_SQL})
+  UNION ALL SELECT 'ModelPredictionErrorRateHigh', MAP {{}}::MAP(VARCHAR, VARCHAR), t, error_ratio
+    FROM ({ERROR_RATIO_SQL}) WHERE service IS NULL
+  UNION ALL SELECT 'ModelReplicaCountHigh', MAP {{}}::MAP(VARCHAR, VARCHAR), t, replicas FROM ({PREDICTOR_REPLICAS_SQL})
+  UNION ALL SELECT 'GPUUtilizationLow', MAP {{}}::MAP(VARCHAR, VARCHAR), t, duty_cycle FROM ({GPU_DUTY_CYCLE_SQL})
+  UNION ALL SELECT 'NodeCPUUsageHigh', MAP {{'instance': instance}}, t, usage_percent FROM ({NODE_CPU_USAGE_SQL})
+  UNION ALL SELECT 'NodeMemoryUsageHigh', labels, t, usage_percent FROM ({NODE_MEMORY_USAGE_SQL})
+  UNION ALL SELECT 'DiskUsageHigh', labels, t, usage_percent FROM ({NODE_DISK_USAGE_SQL})),
+r AS (SELECT * FROM (VALUES ('ModelPredictionLatencyHigh', '>', 0.5, 300, 'warning'),
+                            ('ModelPredictionErrorRateHigh', '>', 0.05, 300, 'warning'),
+                            ('ModelReplicaCountHigh', '>', 5.0, 600, 'info'),
+                            ('GPUUtilizationLow', '<', 30.0, 1800, 'info'),
+                            ('NodeCPUUsageHigh', '>', 80.0, 300, 'warning'),
+                            ('NodeMemoryUsageHigh', '>', 85.0, 300, 'warning'),
+                            ('DiskUsageHigh', '>', 85.0, 300, 'warning')) r(alert, op, threshold, secs, severity)),
+h AS (SELECT v.*, r.secs, r.severity,
+             (epoch_us(v.t) - epoch_us(TIMESTAMPTZ '2026-10-31 21:00:00+00')) // 15000000 AS k
+      FROM v JOIN r ON v.alert = r.alert
+      WHERE (r.op = '>' AND v.value > r.threshold) OR (r.op = '<' AND v.value < r.threshold)),
+i AS (SELECT *, k - row_number() OVER (PARTITION BY alert, labels ORDER BY k) AS island FROM h),
+a AS (SELECT *, min(t) OVER (PARTITION BY alert, labels, island) AS active_since FROM i)
+SELECT alert, labels, t,
+       CASE WHEN epoch_us(t) - epoch_us(active_since) >= secs * 1000000 THEN 'firing' ELSE 'pending' END AS state,
+       active_since, value, severity
+FROM a
+"""
+
+MONITORING_DASHBOARD_SQL = f"""
+SELECT 'prediction_latency' AS panel, service AS legend, labels, t, seconds AS value FROM ({PREDICTION_LATENCY_SQL})
+UNION ALL SELECT 'request_rate', service, MAP {{'service': service}}, t, requests_per_second FROM ({REQUEST_RATE_SQL})
+UNION ALL SELECT 'error_rate', service, MAP {{'service': service}}, t, error_percent FROM ({ERROR_RATIO_SQL})
+  WHERE service IS NOT NULL
+UNION ALL SELECT 'resource_' || kind, CASE WHEN kind = 'requests' THEN 'Requests - ' ELSE 'Limits - ' END || resource,
+  MAP {{'resource': resource}}, t, total FROM ({PREDICTOR_RESOURCES_SQL})
+UNION ALL SELECT 'cpu_usage', instance, MAP {{'instance': instance}}, t, usage_percent FROM ({NODE_CPU_USAGE_SQL})
+UNION ALL SELECT 'memory_usage', instance, labels, t, usage_percent FROM ({NODE_MEMORY_USAGE_SQL})
+UNION ALL SELECT 'disk_usage', concat_ws(' - ', instance, mountpoint), labels, t, usage_percent
+  FROM ({NODE_DISK_USAGE_SQL})
+UNION ALL SELECT 'running_containers', namespace, MAP {{'namespace': namespace}}, t, running
+  FROM ({RUNNING_CONTAINERS_SQL})
+"""
