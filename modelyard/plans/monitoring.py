@@ -106,6 +106,7 @@ def _vectors(spark: SparkSession, root: str, grid: Grid):
     return ts.SampleVectors(samples(spark, root), grid)
 
 
+
 def _instant_of(v, sel: Selector) -> DataFrame:
     return v.instant(sel.column())
 
