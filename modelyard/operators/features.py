@@ -249,3 +249,11 @@ def map_samples(df: DataFrame, fn, schema: str | None = None) -> DataFrame:
             yield fn(pdf)
 
     return df.mapInPandas(run, schema)
+
+
+def assemble(df: DataFrame, label: str, features: list[str] | None = None, key: list[str] = ()) -> DataFrame:
+    """Ordered features as one ``array<float>`` column beside the label (and
+    key); features default to every column but the label and key."""
+    feats = features or [c for c in df.columns if c != label and c not in key]
+    return df.select(*key, F.array(*[F.col(c).cast("float") for c in feats]).alias("features"),
+                     F.col(label).alias("label"))

@@ -56,3 +56,28 @@ def append_audit(spark: SparkSession, target: str, pipeline: str, at: dt.datetim
 def write_json_records(df: DataFrame, uri: str) -> None:
     """Prediction records as JSON lines; a key column replaces row order."""
     df.write.mode("overwrite").json(uri)
+
+
+def write_reports(frames: dict[str, DataFrame], uri: str, fmt: str = "csv") -> None:
+    """Evaluation tables (importances, thresholds, curves, class report, class
+    map) written side by side under ``uri``, one folder per table."""
+    for name, df in frames.items():
+        write_table(df, f"{uri}/{name}", fmt)
+
+
+def read_database(spark: SparkSession, url: str, table: str, columns: list[str], partition_column: str | None = None,
+                  lower: int | None = None, upper: int | None = None, partitions: int = 1,
+                  properties: dict | None = None) -> DataFrame:
+    """Project columns of a database table over JDBC.
+
+    With a numeric ``partition_column`` and bounds, the read is split into
+    ``partitions`` parallel range queries; filters applied to the result are
+    pushed into the database's WHERE clause by Spark.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    return reader.load().select(*columns)
