@@ -66,22 +66,14 @@ def exact_quantiles(df: DataFrame, specs: list[tuple[str, float]]) -> dict[tuple
         h = q * (m - 1)
         r_lo, r_hi = math.floor(h), math.ceil(h)
         x = F.col(c)
-        check = df.agg(
-            F.count_if(_usable(c) & (x < F.lit(lo_v))).alias("below"),
-            F.count_if(_usable(c) & (x <= F.lit(hi_v))).alias("upto"),
-        ).first()
-        below, upto = int(check["below"]), int(check["upto"])
-        lower_bound, upper_bound = F.lit(lo_v), F.lit(hi_v)
-        if below > r_lo:  # bracket missed on the low side: open it downwards
-            below, lower_bound = 0, None
-        if upto <= r_hi:  # ... or upwards
-            upper_bound = None
+        below, lower_bound, upper_bound = _checked_bracket(df, c, q, m, r_lo, r_hi, lo_v, hi_v)
         cond = _usable(c)
         if lower_bound is not None:
             cond = cond & (x >= lower_bound)
         if upper_bound is not None:
             cond = cond & (x <= upper_bound)
         hist = df.where(cond).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        # the bracket holds a bounded number of distinct values, so one ordered window is small
         w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         picked = (
             hist.withColumn("cum", F.sum("n").over(w) + F.lit(below))
@@ -101,6 +93,33 @@ def exact_quantiles(df: DataFrame, specs: list[tuple[str, float]]) -> dict[tuple
     return result
 
 
+def _checked_bracket(df: DataFrame, c: str, q: float, m: int, r_lo: int, r_hi: int, lo_v, hi_v):
+    """Count rows below and up to the bracket; when a side misses the wanted
+    ranks, widen that side by larger quantile steps (a few more small jobs)
+    before falling back to an open side."""
+    x = F.col(c)
+    delta = 0.0
+    for _ in range(4):
+        check = df.agg(F.count_if(_usable(c) & (x < F.lit(lo_v))).alias("below"),
+                       F.count_if(_usable(c) & (x <= F.lit(hi_v))).alias("upto")).first()
+        below, upto = int(check["below"]), int(check["upto"])
+        lo_ok, hi_ok = below <= r_lo, upto > r_hi
+        if lo_ok and hi_ok:
+            return below, F.lit(lo_v), F.lit(hi_v)
+        delta = max(delta * 8, 64.0 / max(m, 1), 1e-3)
+        qs = [max(0.0, q - delta), min(1.0, q + delta)]
+        lo_new, hi_new = df.agg(F.percentile_approx(F.when(_usable(c), x), F.array(*[F.lit(v) for v in qs]),
+                                                    10_000).alias("b")).first()["b"]
+        lo_v = lo_v if lo_ok else min(lo_v, lo_new)
+        hi_v = hi_v if hi_ok else max(hi_v, hi_new)
+    check = df.agg(F.count_if(_usable(c) & (x < F.lit(lo_v))).alias("below"),
+                   F.count_if(_usable(c) & (x <= F.lit(hi_v))).alias("upto")).first()
+    below, upto = int(check["below"]), int(check["upto"])
+    lower = F.lit(lo_v) if below <= r_lo else None
+    upper = F.lit(hi_v) if upto > r_hi else None
+    return (below if lower is not None else 0), lower, upper
+
+
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
     return exact_quantiles(df, [(col, q)])[(col, q)]
 
