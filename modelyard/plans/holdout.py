@@ -249,3 +249,15 @@ l AS (SELECT run_id, 'eval_accuracy' AS key, accuracy AS value FROM w
       UNION ALL SELECT run_id, 'eval_average_precision', average_precision FROM w)
 SELECT run_id, key, value, 0::BIGINT AS step FROM l WHERE value IS NOT NULL
 """
+
+
+def champion_run_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tag rows (run_id, 'is_best', 'true') for each experiment's champion, ready
+    to append to the tracker's tag table."""
+    champs = champion_by_experiment(spark, root)
+    return champs.select("experiment_id", "run_id", F.lit("is_best").alias("key"), F.lit("true").alias("value"))
+
+
+CHAMPION_RUN_TAGS_SQL = f"""
+SELECT experiment_id, run_id, 'is_best' AS key, 'true' AS value FROM ({CHAMPION_BY_EXPERIMENT_SQL})
+"""

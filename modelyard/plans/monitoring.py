@@ -524,3 +524,22 @@ UNION ALL SELECT 'disk_usage', concat_ws(' - ', instance, mountpoint), labels, t
 UNION ALL SELECT 'running_containers', namespace, MAP {{'namespace': namespace}}, t, running
   FROM ({RUNNING_CONTAINERS_SQL})
 """
+
+
+def late_sample_report(spark: SparkSession, root: str, lateness_s: int = 600) -> DataFrame:
+    """Samples that arrived more than ``lateness_s`` after their time, per
+    metric: the rows a stream with that lateness drops."""
+    raw = read_table(spark, root, "metric_samples")
+    delay = F.unix_micros("ingested_at") - F.unix_micros("ts")
+    return (raw.groupBy("metric").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count_if(delay > F.lit(lateness_s * ts.MICROS)).alias("late"),
+        (F.max(delay) / F.lit(float(ts.MICROS))).alias("max_delay_seconds")))
+
+
+LATE_SAMPLE_REPORT_SQL = """
+SELECT metric, count(*) AS samples,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) > 600000000) AS late,
+       max(epoch_us(ingested_at) - epoch_us(ts)) / 1e6 AS max_delay_seconds
+FROM metric_samples GROUP BY metric
+"""
