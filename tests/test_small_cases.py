@@ -191,3 +191,44 @@ def test_alert_pending_then_firing(spark):
     rows = sorted(ts.alert_states(series, [ts.AlertRule("A", ">", 0.5, 300, "warning")], g).collect(),
                   key=lambda r: r.t)
     assert rows[19].state == "pending" and rows[20].state == "firing"
+
+
+def test_relabel_rules(spark):
+    # label sets made up for the test
+    rows = [({"namespace": "kubeflow", "pod": "p-1", "container": "m1-predictor-x", "device": "d"},),
+            ({"namespace": "kube-system", "pod": "p-2"},),
+            ({"__meta_kubernetes_pod_label_app": "web", "pod": ""},)]
+    df = spark.createDataFrame(rows, "labels map<string,string>")
+    rules = [ts.RelabelRule("drop", ("namespace",), "kube-system"),
+             ts.RelabelRule("replace", ("pod",), "(.+)", "pod_name", "$1"),
+             ts.RelabelRule("replace", ("container",), "(.+)-predictor-.*", "model", "${1}"),
+             ts.RelabelRule("labelmap", (), "__meta_kubernetes_pod_label_(.+)", None, "$1"),
+             ts.RelabelRule("labeldrop", (), "device")]
+    got = sorted((dict(r.labels) for r in ts.relabel(df, rules).collect()), key=lambda d: len(d))
+    assert got[0] == {"__meta_kubernetes_pod_label_app": "web", "pod": "", "app": "web"}
+    assert got[1] == {"namespace": "kubeflow", "pod": "p-1", "container": "m1-predictor-x", "pod_name": "p-1",
+                      "model": "m1"}
+
+
+def test_matchers_treat_missing_labels_as_empty(spark):
+    df = spark.createDataFrame([("m", {"a": "x"}), ("m", {})], "metric string, labels map<string,string>")
+    assert ts.select_series(df, ts.Selector("m", (ts.Matcher("b", "=", ""),))).count() == 2
+    assert ts.select_series(df, ts.Selector("m", (ts.Matcher("a", "=~", "x|y"),))).count() == 1
+    assert ts.select_series(df, ts.Selector("m", (ts.Matcher("a", "!~", "x"),))).count() == 1
+    assert ts.select_series(df, ts.Selector("m", (ts.Matcher("a", "=~", "."),))).count() == 1
+
+
+def test_epoch_loss_is_mean_of_batch_means(spark):
+    rows = spark.createDataFrame([("r", 0, 0, 1.0, 1), ("r", 0, 0, 1.0, 0), ("r", 0, 1, 4.0, 1)],
+                                 "run_id string, epoch int, batch int, loss double, correct int")
+    r = rn.epoch_metrics(rows).first()
+    assert r.loss == pytest.approx(2.5)
+    assert r.accuracy == pytest.approx(200 / 3)
+
+
+def test_running_metrics_every_k_batches(spark):
+    b = spark.createDataFrame([("r", 0, i, float(i), 1, 2) for i in range(6)],
+                              "run_id string, epoch int, batch int, batch_loss double, correct int, n int")
+    got = {r.batch: r for r in rn.running_metrics(b, 3).collect()}
+    assert sorted(got) == [2, 5]
+    assert got[2].running_loss == pytest.approx(1.0) and got[5].running_accuracy == pytest.approx(50.0)
