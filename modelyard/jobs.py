@@ -21,7 +21,7 @@ from modelyard.operators import training as tr
 from modelyard.plans import holdout, mlp, models, sales, tracking
 from modelyard.session import build_session
 from modelyard.sources import sinks, tracker
-from modelyard.sources.tables import FEATURE_COLUMNS
+from modelyard.sources.tables import FEATURE_COLUMNS, read_table
 
 UTC = dt.timezone.utc
 
@@ -43,8 +43,23 @@ def wait_for_audit(spark: SparkSession, audit: str, pipeline: str, day: dt.date,
 
 
 def sales_etl(spark: SparkSession, tables: str, out: str, as_of: dt.datetime | None = None) -> dict:
-    """Daily feature job: publish train/test sets and append the audit row."""
-    return sales.run_sales_etl(spark, tables, f"{out}/sales", as_of, audit=f"{out}/audit")
+    """Daily feature job: publish train/test sets and the fitted vocabularies,
+    then append the audit row."""
+    return sales.run_sales_etl(spark, tables, f"{out}/sales", as_of, audit=f"{out}/audit",
+                               vocabulary=f"{out}/vocabulary")
+
+
+def preprocess_samples(spark: SparkSession, tables: str, out: str) -> dict:
+    """Publish the preprocessed samples as train and test folders (features
+    and labels separately, each with sample_id) and store the fill and scaling
+    statistics."""
+    from modelyard.plans import samples as smp
+
+    data, state = smp.preprocess(read_table(spark, tables, "training_samples"))
+    sinks.write_splits(data.select("sample_id", *FEATURE_COLUMNS, "target", "split"), f"{out}/samples", "target",
+                       ["sample_id"])
+    state.to_frame(spark).write.mode("overwrite").parquet(f"{out}/samples_preprocessing")
+    return {"output": f"{out}/samples"}
 
 
 def tree_models(spark: SparkSession, tables: str, out: str, as_of: dt.datetime | None = None,
@@ -55,7 +70,8 @@ def tree_models(spark: SparkSession, tables: str, out: str, as_of: dt.datetime |
     as_of = as_of or now.replace(hour=0, minute=0, second=0, microsecond=0)
     if not wait_for_audit(spark, f"{out}/audit", "ml_data_etl", now.date(), wait_s):
         raise TimeoutError("the day's feature job has not completed")
-    m = models.fit_daily_models(spark, tables, as_of)
+    published = sinks.read_splits(spark, f"{out}/sales", ["sale_id", "row_key"])
+    m = models.fit_daily_models_on(published.select(*sales.FEATURE_COLUMNS, "split"))
     scored = m.scored.persist()
     d = scored.withColumnRenamed("is_returned", "label")
     metrics = ev.binary_metrics(d, ["model_type"]).join(ev.roc_auc(d, ["model_type"]).select("model_type", "roc_auc"),
@@ -154,7 +170,7 @@ def promote(spark: SparkSession, tables: str, out: str, experiment: str = "2", m
     return state
 
 
-JOBS = {"sales_etl": sales_etl, "tree_models": tree_models, "gated_training": gated_training,
+JOBS = {"sales_etl": sales_etl, "preprocess_samples": preprocess_samples, "tree_models": tree_models, "gated_training": gated_training,
         "mlp_training": mlp_training, "evaluation_logging": evaluation_logging,
         "deployment_validation": deployment_validation, "promote": promote}
 

@@ -257,3 +257,17 @@ def assemble(df: DataFrame, label: str, features: list[str] | None = None, key:
     feats = features or [c for c in df.columns if c != label and c not in key]
     return df.select(*key, F.array(*[F.col(c).cast("float") for c in feats]).alias("features"),
                      F.col(label).alias("label"))
+
+
+def save_vocabulary(vocab: IndicatorVocabulary, uri: str) -> None:
+    """Store the fitted vocabularies (column, value) for reuse on new rows."""
+    vocab.frame.write.mode("overwrite").partitionBy("column").parquet(uri)
+
+
+def load_vocabulary(spark: SparkSession, uri: str, cols: list[str]) -> IndicatorVocabulary:
+    """Reload stored vocabularies; only each column's first value and size reach the driver."""
+    frame = spark.read.parquet(uri).select("column", "value")
+    summary = {r["column"]: r for r in frame.groupBy("column").agg(F.min("value").alias("first"),
+                                                                  F.count(F.lit(1)).alias("n")).collect()}
+    return IndicatorVocabulary(cols, {c: (summary[c]["first"] if c in summary else None) for c in cols},
+                               {c: (int(summary[c]["n"]) if c in summary else 0) for c in cols}, frame)

@@ -65,19 +65,24 @@ def rank_within(df: DataFrame, by: list[str], h: Column, tiebreak: list[Column],
     return d.drop("_h", "_bucket", "_offset")
 
 
-def expand_copies(df: DataFrame, count_col: str) -> DataFrame:
-    """Repeat each row ``count_col`` times. Rows with huge counts are first cut
-    into chunks that are spread over tasks, so no task emits a hot group alone."""
+def expand_copies(df: DataFrame, count_col: str, index_col: str | None = None) -> DataFrame:
+    """Repeat each row ``count_col`` times (optionally numbering the copies
+    from 0 in ``index_col``). Rows with huge counts are first cut into chunks
+    that are spread over tasks, so no task emits a hot group alone."""
     cols = [c for c in df.columns if c != count_col]
     small = df.where(F.col(count_col) <= COPY_CHUNK)
-    small = small.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col(count_col).cast("int"))).alias("_c"))
+    small = small.select(*cols, F.lit(0).cast("bigint").alias("_k"),
+                         F.posexplode(F.array_repeat(F.lit(0), F.col(count_col).cast("int"))).alias("_p", "_c"))
     big = df.where(F.col(count_col) > COPY_CHUNK)
     chunks = big.select(*cols, F.col(count_col), F.explode(
         F.sequence(F.lit(0).cast("bigint"), ((F.col(count_col) - 1) / COPY_CHUNK).cast("bigint"))).alias("_k"))
     chunks = chunks.repartition(F.col("_k"), *[F.col(c) for c in cols if _hashable(df, c)])
     size = F.least(F.lit(COPY_CHUNK).cast("bigint"), F.col(count_col) - F.col("_k") * COPY_CHUNK)
-    big = chunks.select(*cols, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_c"))
-    return small.unionByName(big).drop("_c")
+    big = chunks.select(*cols, "_k", F.posexplode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_p", "_c"))
+    out = small.unionByName(big)
+    if index_col:
+        out = out.withColumn(index_col, F.col("_k") * COPY_CHUNK + F.col("_p"))
+    return out.drop("_c", "_k", "_p")
 
 
 def _hashable(df: DataFrame, c: str) -> bool:
@@ -123,7 +128,7 @@ def stratified_quotas(class_counts: dict, test_size: float) -> dict:
 
 
 def stratified_split(df: DataFrame, label: str, key: list[str], test_size: float = 0.2, seed: int = 42,
-                     collapse: bool = False) -> DataFrame:
+                     collapse: bool = False, copy_index: str | None = None) -> DataFrame:
     """Add ``split`` ('train' / 'test') with exact per-class quotas.
 
     Membership depends only on the seed and the key columns, never on the
@@ -145,7 +150,7 @@ def stratified_split(df: DataFrame, label: str, key: list[str], test_size: float
     parts = ranked.select(*[c for c in grouped.columns if c != "_copies"], F.inline(F.array(
         F.struct(F.lit("test").alias("split"), n_test.alias("_n")),
         F.struct(F.lit("train").alias("split"), (F.col("_copies") - n_test).alias("_n")))))
-    return restore_maps(expand_copies(parts.where(F.col("_n") > 0), "_n"), maps)
+    return restore_maps(expand_copies(parts.where(F.col("_n") > 0), "_n", copy_index), maps)
 
 
 def three_way_split(df: DataFrame, key: list[str], val_ratio: float = 0.2, test_ratio: float = 0.1,

@@ -82,14 +82,22 @@ def _closed_upto(spark: SparkSession, out: str) -> int | None:
         return None
 
 
-def _write_values(spark: SparkSession, out: str, lo_us: int | None, hi_us: int | None, tag: str) -> None:
+def _write_closed(spark: SparkSession, out: str, lo_us: int | None, hi_us: int | None, tag: str,
+                  evaluate_alerts: bool) -> None:
+    """Write the rates of windows that just closed, and (optionally) the alert
+    rule values of their steps, once."""
     wins = latest_windows(spark, out)
     if lo_us is not None:
         wins = wins.where(F.col("t_us") > F.lit(lo_us))
     if hi_us is not None:
         wins = wins.where(F.col("t_us") <= F.lit(hi_us))
-    values = mon.alert_series(ts.WindowVectors(wins))
-    values.write.mode("overwrite").parquet(f"{out}/values/part={tag}")
+    wins = wins.persist()
+    vec = ts.WindowVectors(wins)
+    vec.rate(F.lit(True)).select("metric", "labels", "t", "rate").write.mode("overwrite").parquet(
+        f"{out}/rates/part={tag}")
+    if evaluate_alerts:
+        mon.alert_series(vec).write.mode("overwrite").parquet(f"{out}/values/part={tag}")
+    wins.unpersist()
 
 
 def start_windows(raw: DataFrame, out: str, checkpoint: str, grid: ts.Grid = mon.DASHBOARD_GRID,
@@ -103,11 +111,11 @@ def start_windows(raw: DataFrame, out: str, checkpoint: str, grid: ts.Grid = mon
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{out}/windows/batch={batch_id}")
         top = batch.agg(F.max(F.unix_micros("t"))).first()[0]
-        if evaluate_alerts and top is not None:
+        if top is not None:
             before = _closed_upto(spark, out)
             closed = top - delay_us
             if before is None or closed > before:
-                _write_values(spark, out, before, closed, f"b{batch_id}")
+                _write_closed(spark, out, before, closed, f"b{batch_id}", evaluate_alerts)
                 spark.createDataFrame([(batch_id, closed)], "batch bigint, closed_us bigint") \
                     .write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}")
         batch.unpersist()
@@ -123,13 +131,15 @@ def start_windows(raw: DataFrame, out: str, checkpoint: str, grid: ts.Grid = mon
     return q1, q2
 
 
-def flush_values(spark: SparkSession, out: str) -> None:
-    """At the end of the input every remaining step is closed: evaluate them."""
-    _write_values(spark, out, _closed_upto(spark, out), None, "final")
+def flush_values(spark: SparkSession, out: str, evaluate_alerts: bool = True) -> None:
+    """At the end of the input every remaining step is closed: write them."""
+    _write_closed(spark, out, _closed_upto(spark, out), None, "final", evaluate_alerts)
 
 
 def rates_from(spark: SparkSession, out: str) -> DataFrame:
-    return ts.WindowVectors(latest_windows(spark, out)).rate(F.lit(True)).select("metric", "labels", "t", "rate")
+    """The rates of all closed windows, as written when they closed."""
+    return spark.read.schema("metric string, labels map<string,string>, t timestamp, rate double").parquet(
+        f"{out}/rates")
 
 
 def late_count(spark: SparkSession, out: str) -> int:
@@ -230,6 +240,7 @@ def rate_stream(spark: SparkSession, root: str, work: str | None = None) -> Data
     """Stream the stored samples through stage one and return the window rates."""
     work = work or scratch_dir(spark, "rate-stream")
     run_windows(spark, root, work, evaluate_alerts=False)
+    flush_values(spark, work, evaluate_alerts=False)
     return rates_from(spark, work)
 
 
