@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,7 +136,13 @@ def stratified_split(df: DataFrame, label: str, key: list[str], test_size: float
     partitioning or the row order. Rows with a NULL label are dropped.
     """
     d = df.where(F.col(label).isNotNull())
-    counts = {r[0]: int(r[1]) for r in d.groupBy(label).count().collect()}
+    if collapse:
+        # class sizes count copies, so they come from the collapsed rows
+        grouped_for_counts, _ = collapse_copies(d)
+        grouped_for_counts = grouped_for_counts.persist(StorageLevel.MEMORY_AND_DISK)
+        counts = {r[0]: int(r[1]) for r in grouped_for_counts.groupBy(label).agg(F.sum("_copies")).collect()}
+    else:
+        counts = {r[0]: int(r[1]) for r in d.groupBy(label).count().collect()}
     quotas = stratified_quotas(counts, test_size)
     quota_col = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])[F.col(label)]
     n = sum(counts.values())
@@ -143,7 +150,7 @@ def stratified_split(df: DataFrame, label: str, key: list[str], test_size: float
     if not collapse:
         ranked = rank_within(d, [label], h, [F.col(k) for k in key], n)
         return ranked.withColumn("split", F.when(F.col("_rank") <= quota_col, "test").otherwise("train")).drop("_rank")
-    grouped, maps = collapse_copies(d)
+    grouped, maps = grouped_for_counts, [f.name for f in d.schema.fields if isinstance(f.dataType, T.MapType)]
     ties = [F.col(c) for c in grouped.columns if c != "_copies" and _hashable(grouped, c)]
     ranked = rank_within(grouped, [label], h, ties, n, weight="_copies")
     n_test = F.greatest(F.lit(0), F.least(F.col("_copies"), quota_col - F.col("_rank") + 1))
