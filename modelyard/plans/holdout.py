@@ -20,6 +20,7 @@ BY = ["run_id"]
 
 
 def binary_metrics_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and class-1 precision, recall and F1 of every run's hold-out predictions."""
     return ev.binary_metrics(_usable_rows(spark, root), BY)
 
 
@@ -35,35 +36,43 @@ def _usable_score_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confusion_counts_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """The 2x2 confusion counts of every run, empty cells as 0."""
     return ev.confusion_matrix(_usable_rows(spark, root), BY)
 
 
 def classification_report_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with accuracy, macro and weighted rows, per run."""
     return ev.classification_report(_usable_rows(spark, root), BY)
 
 
 def roc_curve_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """ROC points of every run's hold-out scores, collinear points dropped."""
     return ev.roc_curve(_usable_score_rows(spark, root), BY)
 
 
 def roc_auc_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC AUC of every run (ties count one half)."""
     return ev.roc_auc(_usable_score_rows(spark, root), BY)
 
 
 def pr_curve_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Precision-recall points of every run: the end point, then one per distinct score."""
     return ev.pr_curve(_usable_score_rows(spark, root), BY)
 
 
 def average_precision_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Average precision of every run: step sum of precision times recall gain."""
     return ev.average_precision(_usable_score_rows(spark, root), BY)
 
 
 def threshold_sweep_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Class-1 precision, recall and F1 at cut-offs 0.1 to 0.9, per run."""
     return ev.threshold_sweep(_usable_score_rows(spark, root), BY)
 
 
 def approval_gate_by_run(spark: SparkSession, root: str, metric: str = "f1",
                          threshold: float = 0.75) -> DataFrame:
+    """Approve each run whose support-weighted F1 reaches the threshold."""
     return ev.approval_gate(classification_report_by_run(spark, root), BY, metric, threshold)
 
 
@@ -76,6 +85,7 @@ def champion_candidates(runs: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def champion_by_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """Each experiment's champion run by hold-out F1, gradient boosting winning ties."""
     cands = champion_candidates(read_table(spark, root, "runs"), binary_metrics_by_run(spark, root))
     return ev.select_champion(cands, ["experiment_id"])
 
@@ -98,6 +108,7 @@ def evaluation_metrics(binary: DataFrame, auc: DataFrame, ap: DataFrame) -> Data
 
 
 def evaluation_logging(spark: SparkSession, root: str) -> DataFrame:
+    """The eval_-prefixed metric rows to log back to each evaluated run."""
     return evaluation_metrics(binary_metrics_by_run(spark, root), roc_auc_by_run(spark, root),
                               average_precision_by_run(spark, root))
 

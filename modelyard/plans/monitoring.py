@@ -47,12 +47,14 @@ ALERT_RULES = [
 
 
 def samples(spark: SparkSession, root: str) -> DataFrame:
+    """The stored samples with parsed label maps and series keys."""
     return ts.parse_samples(read_table(spark, root, "metric_samples"))
 
 
 # ---------------------------------------------------------------- building blocks
 
 def series_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Series matched by each monitoring selector, with their distinct sample counts."""
     s = samples(spark, root)
     parts = [ts.select_series(s, sel).withColumn("selector", F.lit(name)) for name, sel in SELECTORS.items()]
     out = parts[0]
@@ -63,14 +65,17 @@ def series_selection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def instant_samples(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Latest sample of every series at every dashboard step (five-minute look-back)."""
     return ts.instant(samples(spark, root), grid).drop("lkey")
 
 
 def counter_rate(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Per-second counter rate of every counter series at every step."""
     return ts.rate(samples(spark, root), grid).drop("lkey")
 
 
 def counter_irate(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Instant rate from the last two samples of every counter series at every step."""
     return ts.irate(samples(spark, root), grid).drop("lkey")
 
 
@@ -116,6 +121,7 @@ def _replicas(v) -> DataFrame:
 
 
 def predictor_replicas(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Total replicas of predictor deployments at each step."""
     return _replicas(_vectors(spark, root, grid))
 
 
@@ -125,6 +131,7 @@ def _gpu(v) -> DataFrame:
 
 
 def gpu_duty_cycle(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Mean GPU duty cycle at each step."""
     return _gpu(_vectors(spark, root, grid))
 
 
@@ -135,6 +142,7 @@ def _cpu(v) -> DataFrame:
 
 
 def node_cpu_usage(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """CPU busy percentage per node at each step."""
     return _cpu(_vectors(spark, root, grid))
 
 
@@ -152,6 +160,7 @@ def _memory(v) -> DataFrame:
 
 
 def node_memory_usage(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Memory used percentage per node at each step."""
     return _memory(_vectors(spark, root, grid))
 
 
@@ -162,6 +171,7 @@ def _disk(v) -> DataFrame:
 
 
 def node_disk_usage(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Filesystem used percentage per node and mount (no tmpfs) at each step."""
     return _disk(_vectors(spark, root, grid))
 
 
@@ -174,6 +184,7 @@ def _resources(v) -> DataFrame:
 
 
 def predictor_resources(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Requests and limits of predictor containers summed by resource at each step."""
     return _resources(_vectors(spark, root, grid))
 
 
@@ -183,6 +194,7 @@ def _containers(v) -> DataFrame:
 
 
 def running_containers(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Running containers per namespace at each step."""
     return _containers(_vectors(spark, root, grid))
 
 
@@ -196,6 +208,7 @@ def _latency(v) -> DataFrame:
 
 
 def prediction_latency(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Mean prediction latency per serving series at each step."""
     return _latency(_vectors(spark, root, grid))
 
 
@@ -209,6 +222,7 @@ def _requests(v) -> DataFrame:
 
 
 def request_rate(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Prediction requests per second by service at each step."""
     return _requests(_vectors(spark, root, grid))
 
 
@@ -227,6 +241,7 @@ def _errors(v) -> DataFrame:
 
 
 def error_ratio(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Error share per service and overall at each step."""
     return _errors(_vectors(spark, root, grid))
 
 
@@ -269,6 +284,7 @@ def dashboard(v) -> DataFrame:
 
 
 def monitoring_dashboard(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """All nine dashboard panels as one long table."""
     return dashboard(_vectors(spark, root, grid))
 
 
@@ -300,6 +316,7 @@ def alert_series(v) -> DataFrame:
 
 
 def alert_evaluation(spark: SparkSession, root: str, grid: Grid = DASHBOARD_GRID) -> DataFrame:
+    """Pending and firing states of the seven alert rules at every true step."""
     return ts.alert_states(alert_series(_vectors(spark, root, grid)), ALERT_RULES, grid)
 
 
@@ -316,6 +333,7 @@ def retain(df: DataFrame, as_of: dt.datetime, days: int = 15, col: str = "ts") -
 
 def metric_retention(spark: SparkSession, root: str, as_of: dt.datetime = RETENTION_AS_OF,
                      days: int = 15) -> DataFrame:
+    """Samples within the retention period before the evaluation time."""
     raw = read_table(spark, root, "metric_samples")
     return retain(raw, as_of, days).select("metric", F.from_json("labels", "map<string,string>").alias("labels"),
                                            "ts", "value", "ingested_at")

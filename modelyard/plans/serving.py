@@ -9,10 +9,12 @@ from modelyard.sources.tables import read_table
 
 
 def canary_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Route of every request attempt: canary header or a stable 90/10 hash split."""
     return canary_routes(read_table(spark, root, "inference_requests"))
 
 
 def request_latency_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, outcomes, data rows and latency per served model."""
     return latency_summary(read_table(spark, root, "inference_requests"))
 
 

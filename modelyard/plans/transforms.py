@@ -15,6 +15,7 @@ def signed_log1p(features: Column) -> Column:
 
 
 def sample_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Training samples as (sample_id, float feature array, label)."""
     t = read_table(spark, root, "training_samples")
     return t.select("sample_id", F.array(*[F.col(c).cast("float") for c in FEATURE_COLUMNS]).alias("features"),
                     F.col("target").alias("label"))
