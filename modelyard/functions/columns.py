@@ -30,3 +30,11 @@ def label_value(labels: str | Column, name: str) -> Column:
     """Value of one label, '' when the label is absent (as monitoring selectors read it)."""
     c = F.col(labels) if isinstance(labels, str) else labels
     return F.coalesce(F.try_element_at(c, F.lit(name)), F.lit(""))
+
+
+def utc_wall_clock(ts: str | Column) -> Column:
+    """The timestamp shifted so that date and format functions, which work in
+    the session time zone, see its UTC calendar date and time whatever that
+    zone is."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.to_utc_timestamp(c, F.current_timezone())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import evaluation as ev
 from modelyard.operators import training as tr
 from modelyard.plans import holdout, mlp, models, sales, tracking
+from modelyard.functions.columns import utc_wall_clock
 from modelyard.session import build_session
 from modelyard.sources import sinks, tracker
 from modelyard.sources.tables import FEATURE_COLUMNS, read_table
@@ -34,7 +35,7 @@ def wait_for_audit(spark: SparkSession, audit: str, pipeline: str, day: dt.date,
         try:
             done = (spark.read.schema(sinks.AUDIT_SCHEMA).parquet(audit)
                     .where((F.col("pipeline_name") == pipeline) & (F.col("status") == "completed")
-                           & (F.to_date("execution_date") == F.lit(day))).limit(1).count() > 0)
+                           & (F.to_date(utc_wall_clock("execution_date")) == F.lit(day))).limit(1).count() > 0)
         except Exception:
             done = False
         if done or time.monotonic() >= deadline:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modelyard.functions.columns import utc_wall_clock
 from modelyard.functions.joins import left_join
 from modelyard.functions.stats import exact_quantiles
 from modelyard.sources.tables import nan_to_null
@@ -41,10 +42,11 @@ def parse_timestamps(df: DataFrame, col: str, fmt: str | None = None) -> DataFra
 
 
 def calendar_features(df: DataFrame, col: str) -> DataFrame:
-    """``day_of_week`` with Monday = 0 and ``month`` 1..12, in the session time zone."""
+    """``day_of_week`` with Monday = 0 and ``month`` 1..12 of the UTC date."""
+    utc = utc_wall_clock(col)
     return df.withColumns({
-        "day_of_week": F.weekday(F.col(col)).cast("int"),
-        "month": F.month(F.col(col)).cast("int"),
+        "day_of_week": F.weekday(utc).cast("int"),
+        "month": F.month(utc).cast("int"),
     })
 
 

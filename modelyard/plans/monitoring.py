@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import label_value
+from modelyard.functions.columns import label_value, utc_wall_clock
 from modelyard.operators import timeseries as ts
 from modelyard.operators.timeseries import AlertRule, Grid, Matcher, RelabelRule, Selector
 from modelyard.sources.tables import read_table
@@ -341,7 +341,7 @@ def metric_retention(spark: SparkSession, root: str, as_of: dt.datetime = RETENT
 
 def write_retained(df: DataFrame, uri: str) -> None:
     """Store samples partitioned by day, so retention reads only live partitions."""
-    df.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day").parquet(uri)
+    df.withColumn("day", F.to_date(utc_wall_clock("ts"))).write.mode("overwrite").partitionBy("day").parquet(uri)
 
 
 # Reference SQL (DuckDB) stating what the core queries return. Samples are
