@@ -288,6 +288,13 @@ def match_series(a: DataFrame, b: DataFrame, a_val: str, b_val: str) -> DataFram
             .join(b.select("lkey", "t", F.col(b_val).alias("_b")), ["lkey", "t"]))
 
 
+def scalar_op(df: DataFrame, value: str, op: str, scalar: float, out: str | None = None) -> DataFrame:
+    """Vector-scalar arithmetic (+, -, *, /); division by zero gives NULL."""
+    v, s = F.col(value), F.lit(float(scalar))
+    expr = {"+": v + s, "-": v - s, "*": v * s, "/": F.try_divide(v, s)}[op]
+    return df.withColumn(out or value, expr)
+
+
 # ------------------------------------------------------------------ alerts
 
 @dataclass(frozen=True)
@@ -324,3 +331,12 @@ def alert_states(series: DataFrame, rules: list[AlertRule], grid: Grid) -> DataF
     held = F.unix_micros("t") - F.unix_micros("active_since") >= F.col("for_seconds").cast("bigint") * MICROS
     return true.select("alert", "labels", "t", F.when(held, "firing").otherwise("pending").alias("state"),
                        "active_since", "value", "severity")
+
+
+def alert_messages(states: DataFrame) -> DataFrame:
+    """One notification text per firing row: rule, labels, value, start and severity."""
+    return states.where(F.col("state") == "firing").select(
+        "alert", "labels", "t", "severity",
+        F.format_string("%s firing since %s (value %.4f, %s) %s", F.col("alert"),
+                        F.col("active_since").cast("string"), F.col("value"), F.col("severity"),
+                        F.to_json("labels")).alias("message"))

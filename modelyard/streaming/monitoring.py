@@ -210,11 +210,7 @@ def start_alerts(spark: SparkSession, out: str, checkpoint: str, available_now:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         batch.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
-        batch.where(F.col("state") == "firing").select(
-            "alert", "t", F.format_string("%s firing since %s (value %.4f, %s) %s", F.col("alert"),
-                                          F.col("active_since").cast("string"), F.col("value"),
-                                          F.col("severity"), F.to_json("labels")).alias("message")
-        ).write.mode("overwrite").parquet(f"{out}/messages/batch={batch_id}")
+        ts.alert_messages(batch).write.mode("overwrite").parquet(f"{out}/messages/batch={batch_id}")
         batch.unpersist()
 
     w = alert_updates(values).writeStream.foreachBatch(write_batch).option("checkpointLocation",

@@ -232,3 +232,23 @@ def test_running_metrics_every_k_batches(spark):
     got = {r.batch: r for r in rn.running_metrics(b, 3).collect()}
     assert sorted(got) == [2, 5]
     assert got[2].running_loss == pytest.approx(1.0) and got[5].running_accuracy == pytest.approx(50.0)
+
+
+def test_scalar_ops_and_messages(spark):
+    base = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    df = spark.createDataFrame([("A", {"i": "n1"}, base, 0.9)], "alert string, labels map<string,string>, "
+                                                                "t timestamp, value double")
+    assert ts.scalar_op(df, "value", "*", 100).first().value == pytest.approx(90.0)
+    assert ts.scalar_op(df, "value", "/", 0).first().value is None
+    states = df.withColumns({"state": F.lit("firing"), "active_since": F.lit(base), "severity": F.lit("warning")})
+    msg = ts.alert_messages(states).first().message
+    assert msg.startswith("A firing since") and "warning" in msg and "n1" in msg
+
+
+def test_classifier_parameters_as_json():
+    from modelyard.operators import training as tr
+
+    spec = tr.classifier_spec("xgboost", '{"n_estimators": 10, "learning_rate": 0.2}')
+    assert spec.mllib_params == {"maxIter": 10, "stepSize": 0.2}
+    with pytest.raises(ValueError):
+        tr.classifier_spec("xgboost", '{"n_trees": 10}')
