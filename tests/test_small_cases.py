@@ -110,6 +110,34 @@ def test_auc_invariant_under_monotone_rescaling(spark):
     assert a == pytest.approx(b)
 
 
+@pytest.mark.parametrize("ranges", [1, 3])
+def test_running_totals_across_score_ranges_match_brute_force(spark, ranges):
+    # A hot group with most rows, a small group, tied scores and a null group
+    # key; the scores are cut into three ranges so totals cross range edges.
+    rows = [("hot", round((i * 37 % 101) / 101, 2), (i * 7) % 3 == 0) for i in range(400)]
+    rows += [("small", 0.5, True), ("small", 0.5, False), ("small", 0.2, True)]
+    rows += [(None, 0.7, True), (None, 0.1, False)]
+    df = spark.createDataFrame([(g, s, int(l)) for g, s, l in rows], "run_id string, score double, label int")
+    got = {(r.run_id, r.score): r for r in ev._cumulative_desc(ev.score_counts(df, ["run_id"]), ["run_id"],
+                                                                ranges=ranges).collect()}
+    for g in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == g]
+        scores = sorted({s for _, s, _ in mine}, reverse=True)
+        for i, s in enumerate(scores):
+            r = got[(g, s)]
+            assert r.tps == sum(1 for _, x, l in mine if x >= s and l)
+            assert r.fps == sum(1 for _, x, l in mine if x >= s and not l)
+            assert r.idx == i + 1
+            assert r.n_scores == len(scores)
+            if i + 1 < len(scores):
+                nxt = scores[i + 1]
+                assert (r.ntp, r.nfp) == (sum(1 for _, x, l in mine if x == nxt and l),
+                                          sum(1 for _, x, l in mine if x == nxt and not l))
+            else:
+                assert r.ntp is None and r.nfp is None
+    assert len(got) == sum(len({s for g2, s, _ in rows if g2 == g}) for g in {r[0] for r in rows})
+
+
 def test_threshold_sweep_small(spark):
     rows = {round(r.threshold, 1): r for r in ev.threshold_sweep(_scored(spark), ["run_id"]).collect()}
     assert rows[0.4].precision == pytest.approx(0.75)
