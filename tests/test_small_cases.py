@@ -138,6 +138,26 @@ def test_running_totals_across_score_ranges_match_brute_force(spark, ranges):
     assert len(got) == sum(len({s for g2, s, _ in rows if g2 == g}) for g in {r[0] for r in rows})
 
 
+def test_curves_same_whether_split_into_score_ranges(spark, monkeypatch):
+    rows = [("hot", round((i * 37 % 101) / 101, 2), int((i * 7) % 3 == 0)) for i in range(400)]
+    rows += [("small", 0.5, 1), ("small", 0.5, 0), ("small", 0.2, 1), ("one_class", 0.3, 1)]
+    df = spark.createDataFrame(rows, "run_id string, score double, label int")
+
+    def results():
+        return [sorted(tuple(r) for r in f(df, ["run_id"]).collect())
+                for f in (ev.roc_curve, ev.pr_curve, ev.roc_auc, ev.average_precision)]
+
+    whole = results()
+    monkeypatch.setattr(ev, "SCORES_PER_RANGE", 10)
+    assert ev.score_ranges_needed(ev.score_counts(df, ["run_id"]), ["run_id"]) > 1
+    split = results()
+    for a, b in zip(whole, split):
+        assert len(a) == len(b)
+        for ra, rb in zip(a, b):
+            assert ra[0] == rb[0]
+            assert ra[1:] == pytest.approx(rb[1:])
+
+
 def test_threshold_sweep_small(spark):
     rows = {round(r.threshold, 1): r for r in ev.threshold_sweep(_scored(spark), ["run_id"]).collect()}
     assert rows[0.4].precision == pytest.approx(0.75)
