@@ -77,7 +77,10 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     def ids_of(table: pa.Table) -> np.ndarray:
         return table["doc_id"].fill_null(-(1 << 63)).to_numpy()
 
+    # Null ids are left out inside the tasks: a filter before them would make
+    # Spark shuffle the texts once more instead of reading the same blocks.
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.filter(table["doc_id"].is_valid())
         ids, keys, owners = ids_of(table), [], []
         for words in chunks(table["text"]):
             sums, inside = words.runs(short)
@@ -90,6 +93,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                          "spread": least != most})
 
     def windows(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
+        table = table.filter(table["doc_id"].is_valid())
         among = np.sort(shared["key"].to_numpy().view(np.uint64))
         ids, keys, owners = ids_of(table), [], []
         for words in chunks(table["text"]) if len(among) else ():
@@ -133,12 +137,11 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         return pa.table({"doc_id": table["doc_id"], "text": pa.array(kept, pa.binary()).cast(pa.string()),
                          "n_words": pa.array(total, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
-    usable = blocks.where("doc_id is not null")
     same_key = Window.partitionBy("key")
-    shared = (usable.groupBy("block").applyInArrow(anchors, "key long, block int, spread boolean")
+    shared = (blocks.groupBy("block").applyInArrow(anchors, "key long, block int, spread boolean")
               .withColumn("spread", (F.count("*").over(same_key) > 1) | F.max("spread").over(same_key))
               .where("spread").select("key", "block"))
-    found = usable.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+    found = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         windows, "key long, block int, least long, most long")
     repeated = (found.withColumn("first", F.min("least").over(same_key)).where("first < most")
                 .select("key", "block", "first"))
