@@ -7,6 +7,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,12 @@ class Encoder:
             yield np.insert(ids, edges[1:], END_ID), np.diff(edges) + 1
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> Encoder:
+    """One encoder per Python worker, so that its tasks share the known pieces."""
+    return Encoder(tokenizer_file)
+
+
 def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encode every text of ``docs`` (doc_id, text) and write the ids to a new
     table at ``path``.
@@ -114,7 +121,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str) -> None:
                               ("bits", pa.list_(pa.binary())), ("ones", pa.list_(pa.binary()))]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, at = Encoder(tokenizer_file), TaskContext.get().partitionId() << 32
+        encoder, at = _encoder(tokenizer_file), TaskContext.get().partitionId() << 32
         doc_ids, ids, lengths, size = [], [], [], 0
         for batch in batches:
             own, done = batch["doc_id"].to_pylist(), 0
