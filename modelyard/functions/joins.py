@@ -1,28 +1,13 @@
-"""Join helpers that broadcast only a side whose size has been checked."""
+"""Join helpers. None forces a broadcast: the planner picks one from the measured size."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast when it has at most this many rows; above it the
-# join is left to the planner (sort-merge, with adaptive skew splitting).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint only when its row count is within ``max_rows``.
-
-    The count is one cheap job on a small table; a large table is returned
-    unchanged so the planner shuffles it instead of shipping it to every task.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def left_join(fact: DataFrame, dim: DataFrame, on: str | list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def left_join(fact: DataFrame, dim: DataFrame, on: str | list[str]) -> DataFrame:
     """Left equi-join of a fact table to a dimension; NULL keys match nothing."""
-    return fact.join(maybe_broadcast(dim, max_rows), on=on, how="left")
+    return fact.join(dim, on=on, how="left")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

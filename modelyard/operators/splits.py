@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelyard.functions.joins import maybe_broadcast
 
 ROWS_PER_BUCKET = 1_000_000
 COPY_CHUNK = 10_000
@@ -56,7 +55,7 @@ def rank_within(df: DataFrame, by: list[str], h: Column, tiebreak: list[Column],
     counts = d.groupBy(*by, "_bucket").agg(F.sum(w_col).alias("_n"))
     ow = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_bucket", F.coalesce(F.sum("_n").over(ow), F.lit(0)).alias("_offset"))
-    d = d.join(maybe_broadcast(offsets), [*by, "_bucket"])
+    d = d.join(offsets, [*by, "_bucket"])
     lw = Window.partitionBy(*by, "_bucket").orderBy("_h", *tiebreak)
     if weight:
         local = F.sum(w_col).over(lw.rowsBetween(Window.unboundedPreceding, -1))

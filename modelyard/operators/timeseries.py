@@ -67,7 +67,7 @@ class Matcher:
             return v == F.lit(self.value)
         if self.op == "!=":
             return v != F.lit(self.value)
-        anchored = v.rlike(f"^(?:{self.value})$")
+        anchored = v.rlike(rf"\A(?:{self.value})\z")
         if self.op == "=~":
             return anchored
         if self.op == "!~":
@@ -116,7 +116,7 @@ def relabel(df: DataFrame, rules: list[RelabelRule], labels: str = "labels") ->
     """Apply rules in order to a label-map column; ``keep``/``drop`` remove rows."""
     out = df
     for r in rules:
-        anchored = f"^(?:{r.regex})$"
+        anchored = rf"\A(?:{r.regex})\z"
         src = F.concat_ws(r.separator, *[label_value(labels, s) for s in r.source_labels]) \
             if r.source_labels else F.lit("")
         if r.action == "keep":
@@ -154,7 +154,13 @@ def _floor_div(x: Column, s: int) -> Column:
 
 
 def on_grid(samples: DataFrame, grid: Grid) -> DataFrame:
-    """Each sample repeated for every grid step t with ts in [t - window, t]."""
+    """Each sample repeated for every grid step t with ts in [t - window, t].
+
+    Samples that no step sees are left out first, a filter that reaches the scan.
+    """
+    first_us = grid.start_us - grid.window_s * MICROS
+    last_us = grid.start_us + grid.n_steps * grid.step_s * MICROS
+    samples = samples.where(F.col("ts").between(F.timestamp_micros(F.lit(first_us)), F.timestamp_micros(F.lit(last_us))))
     rel = F.unix_micros(F.col("ts")) - F.lit(grid.start_us)
     step = grid.step_s * MICROS
     k_lo = F.greatest(-_floor_div(-rel, step), F.lit(0).cast("bigint"))
@@ -166,9 +172,9 @@ def on_grid(samples: DataFrame, grid: Grid) -> DataFrame:
 def instant(samples: DataFrame, grid: Grid) -> DataFrame:
     """Latest sample of each series at each step within the look-back; gaps stay gaps."""
     g = on_grid(samples, grid).groupBy("metric", "lkey", "k").agg(
-        F.max_by(F.struct("value", "ts"), "ts").alias("s"))
+        F.max_by("value", "ts").alias("value"), F.max("ts").alias("sample_ts"))
     return g.select("metric", F.map_from_entries("lkey").alias("labels"), "lkey", grid.t_of(F.col("k")).alias("t"),
-                    F.col("s.value").alias("value"), F.col("s.ts").alias("sample_ts"))
+                    "value", "sample_ts")
 
 
 def windows(samples: DataFrame, grid: Grid) -> DataFrame:
