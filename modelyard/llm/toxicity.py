@@ -15,7 +15,7 @@ FEATURE_BITS = 20
 CLASSIFIERS = 3
 SAMPLE_PER_CLASSIFIER = 3000
 STEPS = 200
-PENALTY = 1e-4
+PENALTY = 3e-3
 # Every ASCII byte that is neither a letter nor a digit separates words here.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 
@@ -36,15 +36,17 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def fit_positive_unlabelled(features: list[np.ndarray], positive: np.ndarray, prior: float,
-                            penalty: float = PENALTY, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray, float]:
+                            rate: float = 0.05) -> tuple[np.ndarray, np.ndarray, float]:
     """Weights of a logistic classifier by non-negative positive-unlabelled
     learning: (feature, weight, bias).
 
     The loss of treating unlabelled texts as negative is lowered by what the
     positives among them, a share of ``prior``, contribute to it. Where that
     difference falls below zero the classifier has begun to overfit, and the
-    step goes the other way.
+    step goes the other way. The fewer confirmed examples there are, the
+    stronger weights are pulled to zero.
     """
+    penalty = PENALTY / np.sqrt(positive.sum())
     used, columns = np.unique(np.concatenate(features), return_inverse=True)
     bounds = np.cumsum([0, *map(len, features)])
     rows = np.repeat(np.arange(len(features)), np.diff(bounds))
@@ -77,8 +79,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray,
     Rows labelled toxic are the confirmed examples; all other texts, those
     without a label included, are unlabelled text. The prior, the toxic share of
     that text, is estimated from the labelled rows. Each classifier fits a sample of about
-    SAMPLE_PER_CLASSIFIER whole texts of each kind, drawn by a hash of the id,
-    in a task of its own. Without a toxic row there is no classifier.
+    SAMPLE_PER_CLASSIFIER whole texts of each kind, or all there are, drawn by a
+    hash of the id, in a task of its own. Without a toxic row there is no classifier.
     """
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     joined = docs.select("doc_id", "text").where("text is not null").join(marked, "doc_id", "left").select(
@@ -87,12 +89,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray,
     if not toxic:
         return []
     prior = min(max(toxic / labelled * (rows - labelled) / max(rows - toxic, 1), 0.01), 0.95)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
-    wanted = float(CLASSIFIERS * SAMPLE_PER_CLASSIFIER)
     confirmed = F.coalesce(F.col("toxic") == 1, F.lit(False))
-    sample = joined.select("text", confirmed.alias("positive"), F.pmod(F.hash("doc_id"), F.lit(CLASSIFIERS)).alias("part"),
-                           draw.alias("draw")).where(
-        F.col("draw") < F.when(F.col("positive"), wanted / toxic).otherwise(wanted / max(rows - toxic, 1)))
+    chance = F.when(confirmed, SAMPLE_PER_CLASSIFIER / toxic).otherwise(SAMPLE_PER_CLASSIFIER / max(rows - toxic, 1))
+    parts = F.filter(F.array(*map(F.lit, range(CLASSIFIERS))),
+                     lambda part: F.pmod(F.xxhash64("doc_id", part), F.lit(1 << 40)) / float(1 << 40) < chance)
+    sample = joined.select("text", confirmed.alias("positive"), F.explode(parts).alias("part"))
 
     def fit(group: pa.Table) -> pa.Table:
         features = []
