@@ -109,8 +109,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray,
                          "feature": np.append(at, -1), "weight": np.append(weights, bias)})
 
     fitted: dict[int, list] = {}
-    for part, feature, weight in sample.groupBy("part").applyInArrow(
-            fit, "part int, feature long, weight double").orderBy("part", "feature").collect():
+    for part, feature, weight in sorted(sample.groupBy("part").applyInArrow(
+            fit, "part int, feature long, weight double").collect()):
         fitted.setdefault(part, []).append((feature, weight))
     return [(np.array([f for f, _ in own[1:]], np.int64), np.array([w for _, w in own[1:]]), own[0][1])
             for own in fitted.values()]
