@@ -300,3 +300,27 @@ def test_classifier_parameters_as_json():
     assert spec.mllib_params == {"maxIter": 10, "stepSize": 0.2}
     with pytest.raises(ValueError):
         tr.classifier_spec("xgboost", '{"n_trees": 10}')
+
+
+def test_matchers_reject_a_trailing_newline(spark):
+    from modelyard.operators.timeseries import Matcher
+
+    df = spark.createDataFrame([({"a": "x"},), ({"a": "x\n"},)], "labels map<string,string>")
+    assert df.where(Matcher("a", "=~", "x").column()).count() == 1
+
+
+def test_infinity_after_nan_is_no_improvement(spark):
+    from modelyard.operators.runs import early_stopping
+
+    history = spark.createDataFrame([("r", 0, float("nan")), ("r", 1, float("inf")), ("r", 2, 1.0)],
+                                    "run_id string, step long, value double")
+    row = early_stopping(history, spark.createDataFrame([("r", 2)], "run_id string, patience int")).first()
+    assert row.stop_step == 1 and row.best_step is None
+
+
+def test_bodies_that_are_not_json_are_refused(spark):
+    from modelyard.operators.serving import validate_body
+
+    bodies = ['{"data": [[1, 2]]}', "{'data': [[1, 2]]}", '{"data": [[1, 2]]} and more']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string").select(validate_body(F.col("body"), 2)["error"].alias("e"))
+    assert [r.e for r in df.collect()] == [None, "unparseable", "unparseable"]
