@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.llm.shared import stored
 from modelyard.llm.words import Words, chunks
 
 FEATURE_BITS = 20
@@ -80,22 +81,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray,
     without a label included, are unlabelled text. The prior, the toxic share of
     that text, is estimated from the labelled rows. Each classifier fits a sample of about
     SAMPLE_PER_CLASSIFIER whole texts of each kind, or all there are, drawn by a
-    hash of the id, in a task of its own. Without a toxic row there is no classifier.
+    hash of id and text, in a task of its own. Repeated rows count once. Without a
+    toxic row there is no classifier.
     """
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    joined = docs.select("doc_id", "text").where("text is not null").join(marked, "doc_id", "left").select(
-        "doc_id", "text", "toxic")
-    toxic, labelled, rows = joined.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("toxic"), F.count("*")).first()
+    texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    known = stored(texts.select("doc_id", "draw").distinct().join(marked, "doc_id", "left").select("draw", "toxic"), "known")
+    toxic, labelled, rows = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("toxic"), F.count("*")).first()
     if not toxic:
         return []
     prior = min(max(toxic / labelled * (rows - labelled) / max(rows - toxic, 1), 0.01), 0.95)
     confirmed = F.coalesce(F.col("toxic") == 1, F.lit(False))
     chance = F.when(confirmed, SAMPLE_PER_CLASSIFIER / toxic).otherwise(SAMPLE_PER_CLASSIFIER / max(rows - toxic, 1))
     parts = F.filter(F.array(*map(F.lit, range(CLASSIFIERS))),
-                     lambda part: F.pmod(F.xxhash64("doc_id", part), F.lit(1 << 40)) / float(1 << 40) < chance)
-    sample = joined.select("text", confirmed.alias("positive"), F.explode(parts).alias("part"))
+                     lambda part: F.pmod(F.xxhash64("draw", part), F.lit(1 << 40)) / float(1 << 40) < chance)
+    # Only ids are joined to labels; the sample's size is bounded, so its ids go
+    # to the texts and no other text is moved.
+    chosen = known.select("draw", confirmed.alias("positive"), F.explode(parts).alias("part"))
+    sample = texts.drop("doc_id").join(F.broadcast(chosen), "draw").dropDuplicates(["part", "draw"])
 
     def fit(group: pa.Table) -> pa.Table:
+        group = group.sort_by("draw")
         features = []
         for words in chunks(group["text"], SEPARATORS, fold=True):
             found, bounds = _features(words)
