@@ -22,7 +22,7 @@ from modelyard.plans import holdout, mlp, models, sales, tracking
 from modelyard.functions.columns import utc_wall_clock
 from modelyard.session import build_session
 from modelyard.sources import sinks, tracker
-from modelyard.sources.tables import FEATURE_COLUMNS, read_table
+from modelyard.sources.tables import FEATURE_COLUMNS, append_table, if_written, read_table
 
 UTC = dt.timezone.utc
 
@@ -32,12 +32,10 @@ def wait_for_audit(spark: SparkSession, audit: str, pipeline: str, day: dt.date,
     """Wait until the audit table has a 'completed' row of ``pipeline`` on ``day``."""
     deadline = time.monotonic() + timeout_s
     while True:
-        try:
-            done = (spark.read.schema(sinks.AUDIT_SCHEMA).parquet(audit)
-                    .where((F.col("pipeline_name") == pipeline) & (F.col("status") == "completed")
-                           & (F.to_date(utc_wall_clock("execution_date")) == F.lit(day))).limit(1).count() > 0)
-        except Exception:
-            done = False
+        rows = if_written(lambda: spark.read.schema(sinks.AUDIT_SCHEMA).parquet(audit))
+        done = rows is not None and not rows.where(
+            (F.col("pipeline_name") == pipeline) & (F.col("status") == "completed")
+            & (F.to_date(utc_wall_clock("execution_date")) == F.lit(day))).isEmpty()
         if done or time.monotonic() >= deadline:
             return done
         time.sleep(poll_s)
@@ -88,7 +86,7 @@ def tree_models(spark: SparkSession, tables: str, out: str, as_of: dt.datetime |
                                          {"model_type": r["model_type"]}), f"{out}/tracker", now)
         tr.save_model(spark, m.models[r["model_type"]], f"{out}/models/{r['model_type']}",
                       {"model_type": r["model_type"], "features": m.design.feature_names,
-                       "params": params[r["model_type"]], "run_id": run_id})
+                       "params": params[r["model_type"]], "run_id": run_id}, m.design.to_frame(spark))
     pairs = tr.feature_importances(m.models["random_forest"], m.design.feature_names)
     tr.rank_importances(spark, pairs, 20).withColumn("run_id", F.lit(rows["random_forest"][0])) \
         .write.mode("overwrite").parquet(f"{out}/importances")
@@ -147,9 +145,10 @@ def mlp_training(spark: SparkSession, tables: str, out: str) -> DataFrame:
 
 
 def evaluation_logging(spark: SparkSession, tables: str, out: str) -> None:
-    """Append every finished run's hold-out evaluation as eval_ metrics."""
-    rows = holdout.evaluation_logging(spark, tables)
-    tracker.log_metrics(rows, f"{out}/tracker", dt.datetime.now(UTC))
+    """Append every finished run's hold-out evaluation as eval_ metrics to the
+    run metrics that the tracker queries read."""
+    rows = tracker.metric_rows(holdout.evaluation_logging(spark, tables), dt.datetime.now(UTC))
+    append_table(rows, tables, "run_metrics")
 
 
 def deployment_validation(spark: SparkSession, tables: str, out: str) -> DataFrame:
@@ -162,10 +161,11 @@ def deployment_validation(spark: SparkSession, tables: str, out: str) -> DataFra
 
 
 def promote(spark: SparkSession, tables: str, out: str, experiment: str = "2", model: str = "return-risk-00000"):
-    """Append the promotion events to the registry log and log the promotion."""
+    """Append the promotion events to the registry log that the registry queries
+    read, and log the promotion."""
     now = dt.datetime.now(UTC)
     events, state = tracking.promote(spark, tables, experiment, "accuracy", model, now)
-    events.write.mode("append").parquet(f"{out}/registry_events")
+    append_table(events, tables, "registry_events")
     events.select(F.lit(now).alias("at"), "name", "action", "version", "run_id", "stage") \
         .write.mode("append").parquet(f"{out}/promotions")
     return state

@@ -7,8 +7,12 @@ and push filters down.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
     "sales_data": (
@@ -59,6 +63,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def append_table(df: DataFrame, root: str, name: str) -> None:
+    """Append rows to a stored table, which must be a folder of Parquet files."""
+    columns = StructType.fromDDL(SCHEMAS[name]).fieldNames()
+    df.select(*columns).write.mode("append").parquet(table_path(root, name))
+
+
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None where nothing has been written yet. Any
+    other error is raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def nan_to_null(col: str | Column) -> Column:
     """NaN becomes NULL, so that missing values have one representation."""
     c = F.col(col) if isinstance(col, str) else col

@@ -50,13 +50,17 @@ def log_runs(runs: DataFrame, root: str, at: dt.datetime, default_tags: dict[str
      .write.mode("append").parquet(f"{root}/run_tags"))
 
 
-def log_metrics(metrics: DataFrame, root: str, at: dt.datetime, prefix: str | None = None) -> None:
-    """Append (run_id, key, value, step) rows with the logging time; an
-    optional prefix (such as 'eval_') marks evaluation metrics."""
+def metric_rows(metrics: DataFrame, at: dt.datetime, prefix: str | None = None) -> DataFrame:
+    """(run_id, key, value, step) rows with the logging time; an optional prefix
+    (such as 'eval_') marks evaluation metrics."""
     key = F.concat(F.lit(prefix), F.col("key")) if prefix else F.col("key")
-    (metrics.select("run_id", key.alias("key"), F.col("value").cast("double"), F.col("step").cast("bigint"),
-                    F.lit(at).alias("ts"))
-     .write.mode("append").parquet(f"{root}/run_metrics"))
+    return metrics.select("run_id", key.alias("key"), F.col("value").cast("double"), F.col("step").cast("bigint"),
+                          F.lit(at).alias("ts"))
+
+
+def log_metrics(metrics: DataFrame, root: str, at: dt.datetime, prefix: str | None = None) -> None:
+    """Append metric rows to the tracker."""
+    metric_rows(metrics, at, prefix).write.mode("append").parquet(f"{root}/run_metrics")
 
 
 def log_tags(tags: DataFrame, root: str) -> None:

@@ -31,7 +31,7 @@ from modelyard.functions.columns import label_key
 from modelyard.operators import timeseries as ts
 from modelyard.plans import monitoring as mon
 from modelyard.session import scratch_dir
-from modelyard.sources.tables import SCHEMAS
+from modelyard.sources.tables import SCHEMAS, if_written
 
 LATENESS_S = 600
 MARGIN_S = 60
@@ -75,11 +75,8 @@ def latest_windows(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _closed_upto(spark: SparkSession, out: str) -> int | None:
-    try:
-        row = spark.read.parquet(f"{out}/progress").agg(F.max("closed_us")).first()
-        return row[0]
-    except Exception:
-        return None
+    progress = if_written(lambda: spark.read.parquet(f"{out}/progress"))
+    return progress.agg(F.max("closed_us")).first()[0] if progress is not None else None
 
 
 def _write_closed(spark: SparkSession, out: str, lo_us: int | None, hi_us: int | None, tag: str,

@@ -6,8 +6,12 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from modelyard import jobs
-from modelyard.plans import sales
+from modelyard.operators import runs as rn
+from modelyard.operators import training as tr
+from modelyard.plans import models, sales, tracking
 from modelyard.sources import sinks
 
 
@@ -35,3 +39,59 @@ def test_gated_training_rejects_before_reading(spark, tmp_path):
 
 def test_audit_wait_gives_up(spark, tmp_path):
     assert not jobs.wait_for_audit(spark, str(tmp_path / "none"), "ml_data_etl", dt.date(2026, 11, 1), 0, 0)
+
+
+@pytest.fixture
+def own_tables(spark, sf001, tmp_path):
+    """A writable copy of the tables that jobs append to and read."""
+    for name in ("runs", "run_params", "run_metrics", "registry_events", "holdout_scores"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_two_promotions_give_two_versions(spark, own_tables):
+    def versions():
+        return {r.version: r.stage for r in tracking.model_stage_state(spark, own_tables).where(
+            F.col("name") == "return-risk-00000").collect()}
+
+    before = max(versions(), default=0)
+    for k in (1, 2):
+        jobs.promote(spark, own_tables, f"{own_tables}/out", experiment="2")
+        assert max(versions()) == before + k and versions()[before + k] == "Production"
+    assert versions()[before + 1] == "Archived"
+
+
+def test_logged_evaluations_are_current_metrics(spark, own_tables):
+    jobs.evaluation_logging(spark, own_tables, f"{own_tables}/out")
+    newest = spark.read.parquet(f"{own_tables}/run_metrics.parquet").agg(F.max("ts")).first()[0]
+    logged = spark.read.parquet(f"{own_tables}/run_metrics.parquet").where(F.col("ts") == newest)
+    assert logged.count() > 0 and logged.where(~F.col("key").startswith("eval_")).isEmpty()
+    current = tracking.latest_run_metrics(spark, own_tables).where(F.col("ts") == newest)
+    assert current.select("run_id", "key").distinct().count() == logged.select("run_id", "key").distinct().count()
+
+
+def test_comparison_of_chosen_runs_and_metrics(spark, sf001):
+    runs, params = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("runs", "run_params"))
+    latest = tracking.latest_run_metrics(spark, sf001)
+    chosen = [r.run_id for r in latest.where("key = 'accuracy'").select("run_id").limit(2).collect()]
+    got = rn.compare_runs(runs, params, latest, chosen, ["accuracy"]).collect()
+    assert sorted(r.run_id for r in got) == sorted(chosen)
+    assert all(set(r.metrics) == {"metric_accuracy"} for r in got)
+
+
+def test_saved_daily_models_score_new_rows(spark, sf001, tmp_path):
+    fitted = models.fit_daily_models(spark, sf001, which=("random_forest",))
+    uri = str(tmp_path / "forest")
+    tr.save_model(spark, fitted.models["random_forest"], uri,
+                  {"model_type": "random_forest", "features": fitted.design.feature_names}, fitted.design.to_frame(spark))
+    model, meta, state = tr.load_model(spark, uri)
+    design = models.SalesDesign.from_saved(meta, state)
+    rows = sales.sales_etl_daily(spark, sf001).where("split = 'test'")
+    again = tr.score(model, design.apply(rows, ["sale_id"]), ["sale_id"]).select("sale_id", "prediction", "score")
+    assert again.exceptAll(fitted.scored.select("sale_id", "prediction", "score")).isEmpty()
+
+
+def test_every_indicator_is_a_model_input(spark, sf001):
+    train = sales.sales_etl_daily(spark, sf001).where("split = 'train'")
+    carried = {r[0] for r in train.select(F.explode(F.map_keys("indicators"))).distinct().collect()}
+    assert carried <= set(models.fit_sales_design(train).feature_names)
