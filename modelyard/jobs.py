@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators import evaluation as ev
 from modelyard.operators import training as tr
-from modelyard.plans import holdout, mlp, models, sales, tracking
+from modelyard.plans import holdout, mlp, models, releases, sales, tracking
 from modelyard.functions.columns import utc_wall_clock
 from modelyard.session import build_session
 from modelyard.sources import sinks, tracker
@@ -171,9 +171,22 @@ def promote(spark: SparkSession, tables: str, out: str, experiment: str = "2", m
     return state
 
 
+def release(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Promote every model's newest version that passes the accuracy gate, append
+    the transitions to the registry log and keep a record of all decisions."""
+    now = dt.datetime.now(UTC)
+    events = read_table(spark, tables, "registry_events")
+    path = f"{out}/releases/at={now:%Y%m%dT%H%M%S%f}"
+    releases.release_decisions(events, read_table(spark, tables, "run_metrics")).write.parquet(path)
+    # Read back, so that the log grows by exactly what was recorded.
+    decided = spark.read.parquet(path)
+    append_table(releases.release_events(decided, events, now), tables, "registry_events")
+    return decided
+
+
 JOBS = {"sales_etl": sales_etl, "preprocess_samples": preprocess_samples, "tree_models": tree_models, "gated_training": gated_training,
         "mlp_training": mlp_training, "evaluation_logging": evaluation_logging,
-        "deployment_validation": deployment_validation, "promote": promote}
+        "deployment_validation": deployment_validation, "promote": promote, "release": release}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -79,6 +79,35 @@ def model_stages(events: DataFrame) -> DataFrame:
     return folded.select("name", F.inline("state"))
 
 
+_SERVING = ("struct<versions:" + _STATE + ",version:int,turns:array<struct<from_seq:bigint,version:int,"
+            "served_from:timestamp>>>")
+
+
+def serving_periods(events: DataFrame) -> DataFrame:
+    """(name, from_seq, version, served_from, served_to) for every unbroken
+    stretch of a model's log in which the same version is the highest one in
+    Production. ``served_to`` is null while the stretch lasts."""
+    per_model = (distinct_events(events).groupBy("name")
+                 .agg(F.array_sort(F.collect_list(F.struct("seq", "action", "version", "stage", "archive_existing",
+                                                           "event_time"))).alias("ev")))
+
+    def follow(acc, e):
+        versions = _apply_event(acc["versions"], e)
+        serving = F.array_max(F.transform(F.filter(versions, lambda x: x["stage"] == "Production"),
+                                          lambda x: x["version"]))
+        turn = F.array(F.struct(e["seq"].alias("from_seq"), serving.alias("version"),
+                                e["event_time"].alias("served_from")))
+        turns = F.when(serving.eqNullSafe(acc["version"]), acc["turns"]).otherwise(F.concat(acc["turns"], turn))
+        return F.struct(versions.alias("versions"), serving.alias("version"), turns.alias("turns")).cast(_SERVING)
+
+    start = F.struct(F.array().alias("versions"), F.lit(None).alias("version"), F.array().alias("turns")).cast(_SERVING)
+    turns = F.aggregate("ev", start, follow)["turns"]
+    # The next turn of a model, also one that leaves it without a serving version, ends a period.
+    ended = F.transform(turns, lambda t, i: F.struct(t.alias("t"), F.get(turns, i + 1)["served_from"].alias("served_to")))
+    return (per_model.select("name", F.inline(ended)).where("t.version is not null")
+            .select("name", "t.from_seq", "t.version", "t.served_from", "served_to"))
+
+
 def resolve_model(stages: DataFrame, versions: DataFrame, stage: str = "Production",
                   version: int | None = None) -> DataFrame:
     """Serving version per model: an explicit version wins; otherwise the

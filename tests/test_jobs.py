@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from modelyard import jobs
 from modelyard.operators import runs as rn
 from modelyard.operators import training as tr
-from modelyard.plans import models, sales, tracking
+from modelyard.plans import models, releases, sales, tracking
 from modelyard.sources import sinks
+from modelyard.sources.tables import append_table
 
 
 def test_sales_etl_publishes_every_row_once(spark, sf001, tmp_path):
@@ -95,3 +96,22 @@ def test_every_indicator_is_a_model_input(spark, sf001):
     train = sales.sales_etl_daily(spark, sf001).where("split = 'train'")
     carried = {r[0] for r in train.select(F.explode(F.map_keys("indicators"))).distinct().collect()}
     assert carried <= set(models.fit_sales_design(train).feature_names)
+
+
+def test_a_second_release_promotes_nothing(spark, own_tables):
+    def decisions():
+        return {r.name: r for r in jobs.release(spark, own_tables, f"{own_tables}/out").collect()}
+
+    # A made-up metric, so that at least one newest version passes the gate.
+    waiting = releases.model_release_daily(spark, own_tables).where(
+        "run_id is not null and not candidate_version <=> production_before").limit(1)
+    append_table(waiting.select("run_id", F.lit("accuracy").alias("key"), F.lit(0.95).alias("value"),
+                                F.lit(10**6).cast("long").alias("step"), F.current_timestamp().alias("ts")),
+                 own_tables, "run_metrics")
+    log = spark.read.parquet(f"{own_tables}/registry_events.parquet")
+    top = log.agg(F.max("seq")).first()[0]
+    first, second = decisions(), decisions()
+    assert any(r.promoted for r in first.values()) and not any(r.promoted for r in second.values())
+    assert {n: r.production_after for n, r in first.items()} == {n: r.production_before for n, r in second.items()}
+    added = [r.seq for r in spark.read.parquet(f"{own_tables}/registry_events.parquet").where(F.col("seq") > top).collect()]
+    assert sorted(added) == [top + 1 + i for i in range(sum(r.promoted for r in first.values()))]
