@@ -2,14 +2,13 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 buffer, which does not survive a global quantile over billions of rows. Here a
-quantile is found in two passes:
+quantile is found by narrowing a bracket of values around the wanted rank:
 
-1. one aggregate gives the count of usable values and a ``percentile_approx``
-   bracket around the wanted rank (accuracy grows with the count, so the
-   bracket holds a bounded number of rows);
-2. one aggregate counts the rows below the bracket and the rows inside it are
-   reduced to (value, count) pairs, whose running total pinpoints the exact
-   order statistics.
+1. while the bracket holds more rows than one task should order, a sketch of
+   fixed accuracy over the rows inside it gives a bracket about a thousandth
+   as wide, and one aggregate counts the rows below and inside it;
+2. the rows inside are reduced to (value, count) pairs, whose running total
+   pinpoints the exact order statistics.
 
 The answer is the linear interpolation between the two order statistics around
 ``q * (m - 1)``, as pandas and DuckDB compute it.
@@ -19,15 +18,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows expected inside one bracket; the approximate pass is asked for a rank
-# accuracy that keeps the bracket about this size whatever the table size.
-_BRACKET_ROWS = 200_000
+BRACKET_ROWS = 200_000
+_ACCURACY = 10_000
 
 
-def _usable(col: str):
+def _usable(col: str) -> Column:
     c = F.col(col)
     return c.isNotNull() & ~F.isnan(c)
 
@@ -35,89 +33,43 @@ def _usable(col: str):
 def exact_quantiles(df: DataFrame, specs: list[tuple[str, float]]) -> dict[tuple[str, float], float | None]:
     """Exact interpolated quantiles of double columns, NULL and NaN ignored.
 
-    ``specs`` lists (column, q) pairs; several columns share the same passes.
-    Returns None for a column without usable values.
+    ``specs`` lists (column, q) pairs. Returns None for a column without usable
+    values.
     """
     cols = sorted({c for c, _ in specs})
     counts = df.agg(*[F.count_if(_usable(c)).alias(c) for c in cols]).first()
-    m_by_col = {c: int(counts[c]) for c in cols}
-
-    # pass 1: approximate brackets
-    approx_exprs = []
-    plan = {}
-    for i, (c, q) in enumerate(specs):
-        m = m_by_col[c]
-        if m == 0:
-            continue
-        accuracy = int(min(2**31 - 1, max(10_000, 8 * m // _BRACKET_ROWS + 1)))
-        delta = 3.0 / accuracy
-        lo_q, hi_q = max(0.0, q - delta), min(1.0, q + delta)
-        approx_exprs.append(
-            F.percentile_approx(F.when(_usable(c), F.col(c)), F.array(F.lit(lo_q), F.lit(hi_q)),
-                                accuracy).alias(f"b{i}"))
-        plan[i] = (c, q, m)
-    if not plan:
-        return {(c, q): None for c, q in specs}
-    brackets = df.agg(*approx_exprs).first()
-
-    result: dict[tuple[str, float], float | None] = {(c, q): None for c, q in specs}
-    for i, (c, q, m) in plan.items():
-        lo_v, hi_v = brackets[f"b{i}"]
-        h = q * (m - 1)
-        r_lo, r_hi = math.floor(h), math.ceil(h)
-        x = F.col(c)
-        below, lower_bound, upper_bound = _checked_bracket(df, c, q, m, r_lo, r_hi, lo_v, hi_v)
-        cond = _usable(c)
-        if lower_bound is not None:
-            cond = cond & (x >= lower_bound)
-        if upper_bound is not None:
-            cond = cond & (x <= upper_bound)
-        hist = df.where(cond).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        # the bracket holds a bounded number of distinct values, so one ordered window is small
-        w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        picked = (
-            hist.withColumn("cum", F.sum("n").over(w) + F.lit(below))
-            .withColumn("prev", F.col("cum") - F.col("n"))
-            .where(((F.col("prev") <= r_lo) & (F.col("cum") > r_lo))
-                   | ((F.col("prev") <= r_hi) & (F.col("cum") > r_hi)))
-            .select("v", "prev", "cum")
-            .collect()
-        )
-        def at(rank: int) -> float:
-            for row in picked:
-                if row["prev"] <= rank < row["cum"]:
-                    return float(row["v"])
-            raise RuntimeError(f"order statistic {rank} of {c} not found")
-        x_lo, x_hi = at(r_lo), at(r_hi)
-        result[(c, q)] = x_lo + (h - r_lo) * (x_hi - x_lo)
-    return result
-
-
-def _checked_bracket(df: DataFrame, c: str, q: float, m: int, r_lo: int, r_hi: int, lo_v, hi_v):
-    """Count rows below and up to the bracket; when a side misses the wanted
-    ranks, widen that side by larger quantile steps (a few more small jobs)
-    before falling back to an open side."""
-    x = F.col(c)
-    delta = 0.0
-    for _ in range(4):
-        check = df.agg(F.count_if(_usable(c) & (x < F.lit(lo_v))).alias("below"),
-                       F.count_if(_usable(c) & (x <= F.lit(hi_v))).alias("upto")).first()
-        below, upto = int(check["below"]), int(check["upto"])
-        lo_ok, hi_ok = below <= r_lo, upto > r_hi
-        if lo_ok and hi_ok:
-            return below, F.lit(lo_v), F.lit(hi_v)
-        delta = max(delta * 8, 64.0 / max(m, 1), 1e-3)
-        qs = [max(0.0, q - delta), min(1.0, q + delta)]
-        lo_new, hi_new = df.agg(F.percentile_approx(F.when(_usable(c), x), F.array(*[F.lit(v) for v in qs]),
-                                                    10_000).alias("b")).first()["b"]
-        lo_v = lo_v if lo_ok else min(lo_v, lo_new)
-        hi_v = hi_v if hi_ok else max(hi_v, hi_new)
-    check = df.agg(F.count_if(_usable(c) & (x < F.lit(lo_v))).alias("below"),
-                   F.count_if(_usable(c) & (x <= F.lit(hi_v))).alias("upto")).first()
-    below, upto = int(check["below"]), int(check["upto"])
-    lower = F.lit(lo_v) if below <= r_lo else None
-    upper = F.lit(hi_v) if upto > r_hi else None
-    return (below if lower is not None else 0), lower, upper
+    return {(c, q): _quantile(df.where(_usable(c)).select(F.col(c).alias("v")), q, int(counts[c])) for c, q in specs}
+
+
+def _quantile(values: DataFrame, q: float, m: int) -> float | None:
+    if m == 0:
+        return None
+    at = q * (m - 1)
+    first, last = math.floor(at), math.ceil(at)
+    inside, below = _bracket(values, first, last, m)
+    up_to = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The bracket holds few distinct values, so one ordered window is small.
+    ranked = inside.groupBy("v").agg(F.count("*").alias("n")).withColumn("upto", F.sum("n").over(up_to) + F.lit(below))
+    x = ranked.agg(*[F.min(F.when(F.col("upto") > r, F.col("v"))) for r in (first, last)]).first()
+    return float(x[0] + (at - first) * (x[1] - x[0]))
+
+
+def _bracket(values: DataFrame, first: int, last: int, m: int) -> tuple[DataFrame, int]:
+    """The rows of a narrow value range that holds the ranks ``first`` to ``last``
+    (from 0), and the number of rows below it."""
+    inside, held, below = values, m, 0
+    while held > BRACKET_ROWS:
+        around = [max(0.0, (first - below) / held - 3 / _ACCURACY), min(1.0, (last - below) / held + 3 / _ACCURACY)]
+        low, high = inside.agg(F.percentile_approx("v", around, _ACCURACY)).first()[0]
+        under, upto = inside.agg(F.count_if(F.col("v") < low), F.count_if(F.col("v") <= high)).first()
+        # A side on which the sketch missed the wanted ranks stays as it was.
+        low_holds, high_holds = below + under <= first, below + upto > last
+        narrower = (upto if high_holds else held) - (under if low_holds else 0)
+        if narrower == held:
+            break  # the rows left share one value, or nearly so
+        inside = inside.where((F.col("v") >= low if low_holds else F.lit(True)) & (F.col("v") <= high if high_holds else F.lit(True)))
+        held, below = narrower, below + (under if low_holds else 0)
+    return inside, below
 
 
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
