@@ -127,15 +127,13 @@ def gated_training(spark: SparkSession, tables: str, out: str, model_type: str =
 
 
 def mlp_training(spark: SparkSession, tables: str, out: str) -> DataFrame:
-    """Train the dense network, logging parameters, per-epoch metrics and the
-    running metrics of every few batches to a run."""
+    """Train the dense network, appending the run, its parameters and its metrics
+    of every epoch to the tracker tables that the tracker queries read. The running
+    metrics of every few batches go to the job's outputs."""
     now = dt.datetime.now(UTC)
     result = mlp.train_mlp(spark, tables, f"{out}/mlp")
     run_id = models.run_id_for("mlp", now.isoformat())
-    tracker.log_runs(tracker.run_row(spark, run_id, "dense-network", "mlp", mlp.DEFAULTS,
-                                     {"best_val_loss": result.best["val_loss"]} if result.best else {},
-                                     {"model_type": "mlp"}), f"{out}/tracker", now)
-    tracker.log_metrics(mlp.training_run_metrics(spark, result, run_id), f"{out}/tracker", now)
+    mlp.log_training(spark, result, tables, run_id, now)
     running = [(run_id, h["epoch"], r["batch"], r["loss"], r["accuracy"])
                for h in result.history for shard in h["running"] for r in shard]
     if running:
