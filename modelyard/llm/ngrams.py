@@ -1,9 +1,13 @@
-"""An interpolated modified Kneser-Ney bigram model of the words of a corpus.
+"""An interpolated modified Kneser-Ney model of the word n-grams of a corpus.
 
-Spark counts the words and the pairs of adjacent words; the counts are stored as
-sorted arrays that scoring tasks map into memory. No count is pruned, so the
-model grows with the text it learns from. Words are cut at ASCII white space
-after folding A-Z to a-z, and every text closes with an end token.
+Spark counts the words, then the n-grams of each length up to the model's order;
+they are stored as sorted arrays that scoring tasks map into memory. No count is
+pruned, so the model grows with the text it learns from. Words are cut at ASCII
+white space after folding A-Z to a-z, and every text closes with an end token.
+
+An n-gram's key joins the position of its context, the n-gram without the last
+word, among those one word shorter and the position of its last word. Before the
+first word of a text stands a context of its own, one past the last position.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.words import Words, chunks
+from modelyard.llm.words import Words, chunks, mix
 
 END = np.uint64(0x454E44)
 SHARD_BYTES = 32 << 20
@@ -49,18 +53,33 @@ def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return keys[first], np.diff(np.append(first, len(keys))) if counts is None else np.add.reduceat(counts, first)
 
 
+def _save_coded(folder: str, name: str, rows: np.ndarray) -> None:
+    """Write rows of whole numbers as small codes into their distinct rows."""
+    prints = (rows.astype(np.uint64) * (mix(np.arange(1, rows.shape[1] + 1, dtype=np.uint64)) | np.uint64(1))).sum(1)
+    _, first, codes = np.unique(prints, return_index=True, return_inverse=True)
+    _save(folder, f"{name}-rows", rows[first])
+    _save(folder, name, codes.astype(np.min_scalar_type(len(first))))
+
+
+def _load_coded(folder: str, name: str) -> tuple[np.ndarray, np.ndarray]:
+    return _load(folder, name), _load(folder, f"{name}-rows")
+
+
 def _by_shard(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row per shard from keys in the order of their shards."""
+    """One row per shard from ascending keys. Steps between keys are written byte
+    plane by byte plane: the high planes are zeros that a shuffle compresses."""
     first = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1]]) if len(shards) else np.zeros(0, int)
     last = np.append(first[1:], len(shards))
+    steps = [np.diff(keys[a:b].astype(np.uint64), prepend=np.uint64(0)) for a, b in zip(first, last)]
     return pa.RecordBatch.from_pydict({
         "shard": pa.array(shards[first].astype(np.int64)),
-        "keys": pa.array([keys[a:b].tobytes() for a, b in zip(first, last)], pa.binary()),
+        "keys": pa.array([step.view(np.uint8).reshape(-1, 8).T.tobytes() for step in steps], pa.binary()),
         "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(first, last)], pa.binary())})
 
 
 def _merged(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.frombuffer(k.as_buffer(), np.uint64) for k in group["keys"]])
+    planes = [np.frombuffer(k.as_buffer(), np.uint8).reshape(8, -1) for k in group["keys"]]
+    keys = np.concatenate([np.cumsum(np.ascontiguousarray(p.T).view(np.uint64).ravel(), dtype=np.uint64) for p in planes])
     counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in group["counts"]])
     return _summed(keys, counts.astype(np.int64))
 
@@ -79,92 +98,214 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
     return np.array([0.0, *(min(max(d, 0.05), k + 0.95) for k, d in enumerate(free))])
 
 
+def _runs(shards: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each shard among ascending ones and where it stands."""
+    first = np.flatnonzero(np.diff(shards, prepend=-1))
+    for a, b in zip(first, np.append(first[1:], len(shards))):
+        yield int(shards[a]), slice(a, b)
+
+
 class _Sorted:
     """Sorted key files, one per shard, that together hold ascending keys."""
 
-    def __init__(self, folder: str, name: str, sizes: np.ndarray):
-        self.keys = [_load(folder, f"{name}-{k}") if n else np.zeros(0, np.uint64) for k, n in enumerate(sizes)]
-        self.counts = [_load(folder, f"{name}-counts-{k}") if n else np.zeros(0, np.uint32)
-                       for k, n in enumerate(sizes)]
-        self.before = np.concatenate([[0], np.cumsum(sizes)])
-
-    def find(self, keys: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position over all shards, or -1, and count of ascending keys."""
-        at, counts = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
-        edges = np.searchsorted(shards, np.arange(len(self.keys) + 1))
-        for k in np.flatnonzero(np.diff(edges)):
-            own = slice(edges[k], edges[k + 1])
-            if len(self.keys[k]):
-                place = np.minimum(np.searchsorted(self.keys[k], keys[own]), len(self.keys[k]) - 1)
-                held = self.keys[k][place] == keys[own]
-                at[own] = np.where(held, place + self.before[k], -1)
-                counts[own] = np.where(held, self.counts[k][place], 0)
-        return at, counts
+    def __init__(self, folder: str, length: int):
+        self.folder, self.length = folder, length
+        self.sizes = _load(folder, f"sizes-{length}")[:, 0]
+        self.before = np.concatenate([[0], np.cumsum(self.sizes)])
+        self.size = int(self.before[-1])
+        self.keys = self._files("keys", _load)
+
+    def _files(self, name: str, load) -> list:
+        return [load(self.folder, f"{name}-{self.length}-{k}") if n else None for k, n in enumerate(self.sizes)]
+
+    def open_counts(self) -> None:
+        self.counts = self._files("counts", _load_coded)
+        self.tally = _load(self.folder, f"tally-{self.length}").sum(0)
+        self.discounts = _discounts(self.tally[1:5])
+
+    def place(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ascending keys stand in a shard that has keys, and which do."""
+        place = np.minimum(np.searchsorted(self.keys[shard], keys), self.sizes[shard] - 1)
+        return place, self.keys[shard][place] == keys
 
+    def shard_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.before, positions, "right") - 1
 
-class BigramModel:
-    """The mapped arrays of one model folder."""
+
+class _Vocabulary(_Sorted):
+    """The words by fingerprint, dealt into shards by its first bits."""
 
     def __init__(self, folder: str):
-        self.folder = folder
-        sizes = _load(folder, "word-sizes")
-        self.types, self.total = int(sizes[:, 0].sum()), int(sizes[:, 1].sum())
-        self.shift = np.uint64(64 - (len(sizes).bit_length() - 1))
-        self.words = _Sorted(folder, "words", sizes[:, 0])
-
-    def open_pairs(self) -> BigramModel:
-        pairs = _load(self.folder, "pair-sizes")
-        self.pairs = _Sorted(self.folder, "pairs", pairs[:, 0])
-        self.discounts = _discounts(pairs[:, 1:5].sum(0))
-        spread = _load(self.folder, "spread-sizes")
-        self.spread_discounts = _discounts(spread[:, 1:5].sum(0))
-        once, twice, more = spread[:, 1].sum(), spread[:, 2].sum(), (spread[:, 0] - spread[:, 1] - spread[:, 2]).sum()
-        self.spread_total = max(int(pairs[:, 0].sum()), 1)
-        self.spread_left = self.spread_discounts[1:] @ [once, twice, more]
-        self.contexts, self.spread = _load(self.folder, "contexts"), _load(self.folder, "spread")
-        return self
-
-    def shard_of_pairs(self, previous: np.ndarray, shards: int) -> np.ndarray:
-        return previous * shards // (self.types + 1)
-
-    def ids(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in the vocabulary, or -1, and its count."""
+        super().__init__(folder, 1)
+        self.total = int(_load(folder, "sizes-1")[:, 1].sum())
+        self.shift = 64 - (len(self.sizes).bit_length() - 1)
+        self.uses = self._files("uses", _load)
+
+    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's position, or -1, and how often the corpus has it."""
         keys, back = np.unique(tokens, return_inverse=True)
-        shards = keys >> self.shift if self.shift < 64 else np.zeros(len(keys), np.uint64)
-        at, counts = self.words.find(keys, shards)
-        return at[back], counts[back]
-
-    def previous(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The context of every token; a text starts after the id ``types``."""
-        before = np.roll(ids, 1)
-        before[starts] = self.types
+        at, uses = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
+        for k, own in _runs(_hash_shards(keys, self.shift)):
+            if self.sizes[k]:
+                place, held = self.place(k, keys[own])
+                at[own], uses[own] = np.where(held, place + self.before[k], -1), np.where(held, self.uses[k][place], 0)
+        return at[back], uses[back]
+
+    def probability(self, ids: np.ndarray) -> np.ndarray:
+        """The share of distinct pairs that end in each word; unknown words have
+        the uniform part of the smoothing."""
+        at, back = np.unique(ids, return_inverse=True)
+        held = np.zeros(len(at), np.int64)
+        for k, own in _runs(self.shard_at(at[at >= 0])):
+            own = slice(own.start + (at < 0).sum(), own.stop + (at < 0).sum())
+            codes, rows = self.counts[k]
+            held[own] = rows[codes[at[own] - self.before[k]], 0]
+        distinct, once, twice, *_, total = self.tally
+        left = self.discounts[1:] @ [once, twice, distinct - once - twice]
+        return ((np.maximum(held - self.discounts[np.minimum(held, 3)], 0) + left / (self.size + 1)) / max(total, 1))[back]
+
+
+class _Grams(_Sorted):
+    """The n-grams of one length above one, dealt into shards by context."""
+
+    def __init__(self, folder: str, length: int, shorter: int, types: int):
+        super().__init__(folder, length)
+        self.contexts, self.types, self.bits = shorter + 1, types, types.bit_length()
+
+    def open_counts(self) -> None:
+        super().open_counts()
+        self.stats = self._files("contexts", _load_coded)
+
+    def find(self, before: np.ndarray, ids: np.ndarray, counted: bool = False) -> tuple[np.ndarray, ...]:
+        """Position, or -1, of the n-gram of each context and word; if counted,
+        also its count and its context's sum of counts and number of n-grams
+        counted once, twice and more often."""
+        known = before >= 0
+        keys = np.where(known, before << self.bits | np.where(ids < 0, self.types, ids), 0).astype(np.uint64)
+        keys, back = np.unique(keys, return_inverse=True)
+        context = (keys >> np.uint64(self.bits)).astype(np.int64)
+        at, counts, stats = np.full(len(keys), -1), np.zeros(len(keys), np.int64), np.zeros((len(keys), 4), np.int64)
+        for k, own in _runs(_context_shards(context, len(self.sizes), self.contexts)):
+            if self.sizes[k]:
+                place, held = self.place(k, keys[own])
+                at[own] = np.where(held, place + self.before[k], -1)
+                if counted:
+                    codes, rows = self.counts[k]
+                    counts[own] = np.where(held, rows[codes[place], 0], 0)
+                    codes, rows = self.stats[k]
+                    stats[own] = rows[codes[context[own] - _first_context(k, len(self.sizes), self.contexts)]]
+        at = np.where(known, at[back], -1)
+        return (at, np.where(known, counts[back], 0), np.where(known[:, None], stats[back], 0)) if counted else (at,)
+
+    def probability(self, before: np.ndarray, ids: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """P(word | context) from that of the context without its first word,
+        which alone speaks after an unknown context; and the n-gram's position."""
+        at, counts, stats = self.find(before, ids, counted=True)
+        total, left = stats[:, 0], stats[:, 1:] @ self.discounts[1:]
+        high = (np.maximum(counts - self.discounts[np.minimum(counts, 3)], 0) + left * low) / np.maximum(total, 1)
+        return np.where(total > 0, high, low), at
+
+    def endings(self, positions: np.ndarray) -> np.ndarray:
+        """Positions, among the n-grams one word shorter, of what ascending
+        n-grams are without their first word."""
+        out = np.full(len(positions), self.contexts - 1)
+        inside = positions[: np.searchsorted(positions, self.size)]
+        for k, own in _runs(self.shard_at(inside)):
+            place = inside[own] - self.before[k]
+            out[own] = (self.keys[k][place] & np.uint64((1 << self.bits) - 1) if self.length == 2
+                        else _load(self.folder, f"endings-{self.length}-{k}")[place])
+        return out
+
+
+def _hash_shards(keys: np.ndarray, shift: int) -> np.ndarray:
+    return (keys >> np.uint64(shift)).astype(np.int64) if shift < 64 else np.zeros(len(keys), np.int64)
+
+
+def _context_shards(context: np.ndarray, shards: int, contexts: int) -> np.ndarray:
+    return context * shards // contexts
+
+
+def _first_context(shard: int, shards: int, contexts: int) -> int:
+    return -(-shard * contexts // shards)
+
+
+class NgramModel:
+    """The mapped arrays of one model folder, with n-grams up to ``length``."""
+
+    def __init__(self, folder: str, length: int):
+        self.words = _Vocabulary(folder)
+        self.grams: list[_Grams] = []
+        for n in range(2, length + 1):
+            self.grams.append(_Grams(folder, n, (self.grams or [self.words])[-1].size, self.words.size))
+
+    @classmethod
+    def open(cls, folder: str) -> NgramModel:
+        """A whole model, ready to score."""
+        model = cls(folder, int(_load(folder, "order")))
+        for part in [model.words, *model.grams]:
+            part.open_counts()
+        return model
+
+    @staticmethod
+    def previous(positions: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        """The context of every token from the n-gram that ends at each."""
+        before = np.roll(positions, 1)
+        before[starts] = size
         return before
 
-    def probability(self, ids: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """P(token | context). Unknown tokens share the last smoothing step's
-        uniform part; after an unknown context only the lower order speaks."""
-        held = np.where(ids >= 0, self.spread[np.maximum(ids, 0)], 0).astype(np.int64)
-        low = (np.maximum(held - self.spread_discounts[np.minimum(held, 3)], 0)
-               + self.spread_left / (self.types + 1)) / self.spread_total
-        known = (ids >= 0) & (before >= 0)
-        keys, back = np.unique(np.where(known, before << 32 | ids, 0).astype(np.uint64), return_inverse=True)
-        shards = self.shard_of_pairs((keys >> np.uint64(32)).astype(np.int64), len(self.pairs.keys))
-        counts = np.where(known, self.pairs.find(keys, shards)[1][back], 0)
-        total, once, twice, more = self.contexts[np.maximum(before, 0)].T.astype(float)
-        left = self.discounts[1] * once + self.discounts[2] * twice + self.discounts[3] * more
-        high = (np.maximum(counts - self.discounts[np.minimum(counts, 3)], 0) + left * low) / np.maximum(total, 1)
-        return np.where((before >= 0) & (total > 0), high, low)
+    def keys(self, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Keys of the n-grams one word longer than the longest in the model."""
+        ids, _ = self.words.find(tokens)
+        before = self.previous(ids, starts, self.words.size)
+        for grams in self.grams:
+            before = self.previous(grams.find(before, ids)[0], starts, grams.size)
+        return (before << self.words.size.bit_length() | ids).astype(np.uint64)
+
+    def probability(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """P(token | the words before it in its text)."""
+        chance, before = self.words.probability(ids), self.previous(ids, starts, self.words.size)
+        for grams in self.grams:
+            chance, at = grams.probability(before, ids, chance)
+            before = self.previous(at, starts, grams.size)
+        return chance
+
+
+def _save_counts(folder: str, length: int, shard: int, counts: np.ndarray, keys: np.ndarray | None = None,
+                 bits: int = 0, contexts: tuple[int, int] = (0, 0)) -> None:
+    """Write the counts of a shard's n-grams and what their contexts sum to."""
+    _save_coded(folder, f"counts-{length}-{shard}", counts[:, None])
+    _save(folder, f"tally-{length}-{shard}",
+          np.array([len(counts), *((counts == k).sum() for k in range(1, 5)), counts.sum()]))
+    if keys is not None:
+        before = (keys >> np.uint64(bits)).astype(np.int64) - contexts[0]
+        own = [np.bincount(before, weights, contexts[1] - contexts[0]) for weights in
+               (counts, counts == 1, counts == 2, counts > 2)]
+        _save_coded(folder, f"contexts-{length}-{shard}", np.stack(own, 1).astype(np.int64))
+
 
+def _collect(folder: str, name: str, shards: int, columns: int) -> None:
+    """Join the small rows that tasks left for each shard."""
+    out = np.zeros((shards, columns), np.int64)
+    for k in range(shards):
+        if os.path.exists(os.path.join(folder, f"{name}-{k}.npy")):
+            out[k] = _load(folder, f"{name}-{k}")
+    _save(folder, name, out)
 
-def train_bigrams(docs: DataFrame, folder: str) -> None:
-    """Count the words and word pairs of every text of ``docs`` (text) and write
-    the model to ``folder``, a path mounted on the driver and all workers.
 
-    Null and empty texts count as texts without words. An empty table gives a
-    model that finds every token equally unlikely. At most four billion
-    distinct words.
+def train_ngrams(docs: DataFrame, folder: str, order: int = 3) -> None:
+    """Count the n-grams of up to ``order`` words, at least two, of every text of
+    ``docs`` (text) and write the model to ``folder``, a path mounted on the
+    driver and all workers.
+
+    The longest n-grams count their occurrences, shorter ones the distinct words
+    before them. Null and empty texts count as texts without words. An empty
+    table gives a model that finds every token equally unlikely. The bits of the
+    number of distinct words and of distinct n-grams below the order may sum to 63.
     """
+    if order < 2:
+        raise ValueError("the order of an n-gram model is at least 2")
     os.makedirs(folder)
+    _save(folder, "order", np.array(order))
     texts = docs.select("text")
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     shards = 1 << max(0, (size // SHARD_BYTES).bit_length())
@@ -173,71 +314,73 @@ def train_bigrams(docs: DataFrame, folder: str) -> None:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys in _gathered(batches, _tokens):
             keys, counts = _summed(keys)
-            yield _by_shard(keys >> np.uint64(shift) if shift < 64 else np.zeros(len(keys), int), keys, counts)
+            yield _by_shard(_hash_shards(keys, shift), keys, counts)
 
     def merge_words(key: tuple, group: pa.Table) -> pa.Table:
         keys, counts = _merged(group)
-        _save(folder, f"words-{key[0]}", keys)
-        _save(folder, f"words-counts-{key[0]}", counts)
-        return pa.table({"shard": [key[0].as_py()], "n0": [len(keys)], "n1": [int(counts.sum())]})
-
-    found = (texts.mapInArrow(count_words, COUNTS).groupBy("shard")
-             .applyInArrow(merge_words, "shard long, n0 long, n1 long").collect())
-    _save(folder, "word-sizes", _table_of(found, shards, 2))
-    model = BigramModel(folder)
-    types = model.types
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = BigramModel(folder)
-
-        def pairs(words: Words) -> np.ndarray:
-            ids, _ = model.ids(_tokens(words))
-            starts = words.bounds[:-1] + np.arange(len(words.bounds) - 1)
-            return (model.previous(ids, starts) << 32 | ids).astype(np.uint64)
-
-        for keys in _gathered(batches, pairs):
+        _save(folder, f"keys-1-{key[0]}", keys)
+        _save(folder, f"uses-1-{key[0]}", counts)
+        _save(folder, f"sizes-1-{key[0]}", np.array([len(keys), counts.sum()]))
+        return pa.table({"shard": [key[0].as_py()]})
+
+    texts.mapInArrow(count_words, COUNTS).groupBy("shard").applyInArrow(merge_words, "shard long").collect()
+    _collect(folder, "sizes-1", shards, 2)
+    for length in range(2, order + 1):
+        _count_grams(texts, folder, length, order, shards)
+
+
+def _count_grams(texts: DataFrame, folder: str, length: int, order: int, shards: int) -> None:
+    """Add the n-grams of one length to a model that has all shorter ones, and
+    the counts of those one word shorter."""
+    model = NgramModel(folder, length - 1)
+    types = model.words.size
+    bits, contexts = types.bit_length(), (model.grams or [model.words])[-1].size + 1
+    del model
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = NgramModel(folder, length - 1)
+        for keys in _gathered(batches, lambda words: model.keys(_tokens(words), _starts(words))):
             keys, counts = _summed(keys)
-            yield _by_shard(model.shard_of_pairs((keys >> np.uint64(32)).astype(np.int64), shards), keys, counts)
+            yield _by_shard(_context_shards((keys >> np.uint64(bits)).astype(np.int64), shards, contexts), keys, counts)
 
-    def merge_pairs(key: tuple, group: pa.Table) -> pa.Table:
-        shard = key[0].as_py()
+    def merge(key: tuple, group: pa.Table) -> pa.Table:
+        shard, model = key[0].as_py(), NgramModel(folder, length - 1)
         keys, counts = _merged(group)
-        _save(folder, f"pairs-{shard}", keys)
-        _save(folder, f"pairs-counts-{shard}", counts.astype(np.uint32))
-        before = (keys >> np.uint64(32)).astype(np.int64)
-        low, high = (-(-k * (types + 1) // shards) for k in (shard, shard + 1))
-        own = [np.bincount(before - low, weights, high - low) for weights in
-               (counts, counts == 1, counts == 2, counts > 2)]
-        np.lib.format.open_memmap(os.path.join(folder, "contexts.npy"), "r+")[low:high] = np.stack(own, 1)
-        _save(folder, f"pair-size-{shard}", np.array([len(keys), *((counts == k).sum() for k in range(1, 5))]))
-        ids, spread = _summed(keys & np.uint64(0xFFFFFFFF))
-        return pa.Table.from_batches([_by_shard(ids.astype(np.int64) * shards // max(types, 1), ids, spread)])
-
-    def merge_spread(key: tuple, group: pa.Table) -> pa.Table:
-        ids, spread = _merged(group)
-        np.lib.format.open_memmap(os.path.join(folder, "spread.npy"), "r+")[ids.astype(np.int64)] = spread
-        return pa.table({"shard": [key[0].as_py()], "n0": [len(ids)],
-                         **{f"n{k}": [int((spread == k).sum())] for k in range(1, 5)}})
-
-    for name, shape in (("contexts", (types + 1, 4)), ("spread", (max(types, 1),))):
-        np.lib.format.open_memmap(os.path.join(folder, f"{name}.npy"), "w+", np.uint32 if len(shape) == 1 else np.int64,
-                                  shape).flush()
-    found = (texts.mapInArrow(count_pairs, COUNTS).groupBy("shard").applyInArrow(merge_pairs, COUNTS)
-             .groupBy("shard").applyInArrow(merge_spread, "shard long, n0 long, n1 long, n2 long, n3 long, n4 long")
-             .collect())
-    _save(folder, "spread-sizes", _table_of(found, shards, 5))
-    sizes = np.zeros((shards, 5), np.int64)
-    for k in range(shards):
-        if os.path.exists(os.path.join(folder, f"pair-size-{k}.npy")):
-            sizes[k] = _load(folder, f"pair-size-{k}")
-    _save(folder, "pair-sizes", sizes)
-
-
-def _table_of(rows: list, shards: int, columns: int) -> np.ndarray:
-    out = np.zeros((shards, columns), np.int64)
-    for row in rows:
-        out[row[0]] = row[1:]
-    return out
+        _save(folder, f"keys-{length}-{shard}", keys)
+        _save(folder, f"sizes-{length}-{shard}", np.array([len(keys)]))
+        if length == order:
+            _save_counts(folder, length, shard, counts, keys, bits,
+                         (_first_context(shard, shards, contexts), _first_context(shard + 1, shards, contexts)))
+        endings = (keys & np.uint64((1 << bits) - 1)).astype(np.int64)
+        if model.grams:
+            shorter = model.grams[-1]
+            endings, = shorter.find(shorter.endings((keys >> np.uint64(bits)).astype(np.int64)), endings)
+            if length < order:
+                _save(folder, f"endings-{length}-{shard}", endings)
+        ids, spread = _summed(endings)
+        return pa.Table.from_batches([_by_shard((model.grams or [model.words])[-1].shard_at(ids), ids, spread)])
+
+    def merge_shorter(key: tuple, group: pa.Table) -> pa.Table:
+        shard, (_, spread) = key[0].as_py(), _merged(group)
+        if length == 2:
+            _save_counts(folder, 1, shard, spread)
+        else:
+            shorter = NgramModel(folder, length - 1).grams[-1]
+            _save_counts(folder, length - 1, shard, spread, shorter.keys[shard], bits, (
+                _first_context(shard, shards, shorter.contexts), _first_context(shard + 1, shards, shorter.contexts)))
+        return pa.table({"shard": [shard]})
+
+    (texts.mapInArrow(count, COUNTS).groupBy("shard").applyInArrow(merge, COUNTS)
+     .groupBy("shard").applyInArrow(merge_shorter, "shard long").collect())
+    _collect(folder, f"sizes-{length}", shards, 1)
+    _collect(folder, f"tally-{length - 1}", shards, 6)
+    if length == order:
+        _collect(folder, f"tally-{length}", shards, 6)
+
+
+def _starts(words: Words) -> np.ndarray:
+    """Where each text starts among the tokens."""
+    return words.bounds[:-1] + np.arange(len(words.bounds) - 1)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[np.ndarray]:
@@ -264,16 +407,16 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
     the training texts hold. A null text is scored as an empty one.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = BigramModel(folder).open_pairs()
+        model = NgramModel.open(folder)
         for batch in batches:
             rows = [np.zeros((5, 0))]
             for words in chunks(batch["text"], fold=True):
-                ids, counts = model.ids(_tokens(words))
-                starts = words.bounds[:-1] + np.arange(len(words.bounds) - 1)
-                chance = model.probability(ids, model.previous(ids, starts))
-                base = np.log10((counts + 1) / (model.total + model.types + 1))
+                ids, counts = model.words.find(_tokens(words))
+                starts = _starts(words)
+                chance = model.probability(ids, starts)
+                base = np.log10((counts + 1) / (model.words.total + model.words.size + 1))
                 rows.append(np.stack([np.diff(words.bounds) + 1, np.add.reduceat(counts > 0, starts, dtype=np.int64),
-                                      np.full(len(starts), model.total), np.add.reduceat(base, starts),
+                                      np.full(len(starts), model.words.total), np.add.reduceat(base, starts),
                                       np.add.reduceat(np.log10(chance), starts)]))
             n_tokens, n_known, total, base, own = np.concatenate(rows, 1)
             yield pa.RecordBatch.from_pydict({

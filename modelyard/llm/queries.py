@@ -14,7 +14,7 @@ from modelyard.llm.language import identify_language, train_language_model
 from modelyard.llm.mixing import mix_sources
 from modelyard.llm.near_copies import near_copies
 from modelyard.llm.nearest import top_inner_products
-from modelyard.llm.ngrams import score_texts, train_bigrams
+from modelyard.llm.ngrams import score_texts, train_ngrams
 from modelyard.llm.repeats import without_repeats
 from modelyard.llm.shared import fold
 from modelyard.llm.tokens import read_token_shards, write_token_shards
@@ -57,11 +57,11 @@ def archived_web_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of every document under a bigram model of the corpus; a
+    """Log probability of every document under a trigram model of the corpus; a
     seventh of the documents is held out of training."""
     docs, held = _table(spark, folder, "documents"), fold(F.col("doc_id"), 7) == 2
-    model = local_path(scratch_dir(spark, "bigrams"))
-    train_bigrams(docs.where(~held), model)
+    model = local_path(scratch_dir(spark, "ngrams"))
+    train_ngrams(docs.where(~held), model, order=3)
     return score_texts(docs, model).withColumn("held_out", held)
 
 

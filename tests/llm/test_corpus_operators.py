@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.llm import queries
+from modelyard.llm import ngrams, queries
 from modelyard.llm.archive import archived_pages, read_archive, write_archive
 from modelyard.llm.components import components
 from modelyard.llm.decontamination import contained_items
@@ -22,7 +22,7 @@ from modelyard.llm.language import identify_language, train_language_model
 from modelyard.llm.mixing import mix_sources
 from modelyard.llm.near_copies import near_copies
 from modelyard.llm.nearest import top_inner_products
-from modelyard.llm.ngrams import BigramModel, score_texts, train_bigrams
+from modelyard.llm.ngrams import NgramModel, score_texts, train_ngrams
 from modelyard.llm.repeats import COVERS, without_repeats
 from modelyard.llm.tokens import read_token_shards, token_counts, write_token_shards
 from modelyard.llm.toxicity import score_toxicity, train_toxicity
@@ -143,18 +143,63 @@ def test_archive_round_trip(spark, tmp_path):
                          "revisit" if p == 1 else "response", 5 if p == 1 else None) for p, _, h in pages}
 
 
-def test_bigram_model_is_a_distribution_and_beats_word_counts(spark, sf01, tmp_path):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_ngram_model_is_a_distribution_and_beats_word_counts(spark, sf01, tmp_path, order):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     folder = str(tmp_path / "model")
-    train_bigrams(docs.where("doc_id % 5 > 0"), folder)
-    model = BigramModel(folder).open_pairs()
-    for context in (-1, 0, 17, model.types):
-        total = model.probability(np.arange(-1, model.types), np.full(model.types + 1, context)).sum()
-        assert math.isclose(total, 1, rel_tol=1e-9)
+    train_ngrams(docs.where("doc_id % 5 > 0"), folder, order)
+    model = NgramModel.open(folder)
+    ids = np.arange(-1, model.words.size)
+    for context in (-1, 0, 17, None):
+        chance = model.words.probability(ids)
+        for grams in model.grams:
+            before = grams.contexts - 1 if context is None else context
+            chance, _ = grams.probability(np.full(len(ids), before), ids, chance)
+            assert math.isclose(chance.sum(), 1, rel_tol=1e-9)
     held = score_texts(docs.where("doc_id % 5 = 0"), folder).agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1]
 
 
+def _kneser_ney(texts: list[list], order: int):
+    """P(word | context) by the definition, from counts in dictionaries."""
+    counts = {order: Counter(tuple(t[k - order + 1: k + 1]) for t in texts for k in range(order - 1, len(t)))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    cuts, sums = {}, {n: {} for n in counts}
+    for n, found in counts.items():
+        c = [max(sum(v == k for v in found.values()), 1e-9) for k in range(1, 5)]
+        free = [k + 1 - (k + 2) * c[0] / (c[0] + 2 * c[1]) * c[k + 1] / c[k] for k in range(3)]
+        cuts[n] = [0, *(min(max(d, 0.05), k + 0.95) for k, d in enumerate(free))]
+        for gram, v in found.items():
+            total, left = sums[n].get(gram[:-1], (0, 0))
+            sums[n][gram[:-1]] = total + v, left + cuts[n][min(v, 3)]
+
+    def chance(gram: tuple) -> float:
+        n = len(gram)
+        low = chance(gram[1:]) if n > 1 else 1 / (len(counts[1]) + 1)
+        if gram[:-1] not in sums[n]:
+            return low
+        (total, left), v = sums[n][gram[:-1]], counts[n][gram]
+        return (max(v - cuts[n][min(v, 3)], 0) + left * low) / total
+
+    return chance
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_ngram_scores_match_the_definition(spark, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(ngrams, "SHARD_BYTES", 1 << 10)
+    rng = random.Random(11)
+    texts = [" ".join(rng.choices("abcdefghij", range(1, 11), k=rng.randrange(40))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate([*texts, None, "a unseen b c d", "unseen"])), "doc_id long, text string")
+    train_ngrams(docs.where("doc_id < 120").repartition(3), str(tmp_path / "model"), order)
+    padded = [["<"] * (order - 1) + (r.text or "").split() + [">"] for r in docs.orderBy("doc_id").collect()]
+    chance = _kneser_ney(padded[:120], order)
+    for row in score_texts(docs, str(tmp_path / "model")).collect():
+        t = padded[row.doc_id]
+        own = sum(math.log10(chance(tuple(t[k - order + 1: k + 1]))) for k in range(order - 1, len(t)))
+        assert math.isclose(row.score, own, rel_tol=1e-9)
+
+
 def test_contained_items_match_brute_force(spark, rows):
     rng = random.Random(9)
     item = _words(rng, 20).split()
@@ -208,7 +253,7 @@ def test_odd_and_empty_tables_are_scored(spark, docs, rows, tmp_path):
     assert {r.score for r in score_toxicity(docs, train_toxicity(docs, labels)).collect()} == {0.0}
     assert {r.lang_pred for r in identify_language(docs, train_language_model(docs)).collect()} == {"und"}
     none = docs.limit(0)
-    train_bigrams(none, str(tmp_path / "none"))
+    train_ngrams(none, str(tmp_path / "none"))
     assert score_texts(docs, str(tmp_path / "none")).count() == len(rows)
     for result in (without_repeats(none), near_copies(none), mix_sources(none), contained_items(docs, none.selectExpr(
             "doc_id item_id", "text"))):
