@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.decontamination import contained_items
@@ -20,37 +20,50 @@ from modelyard.session import scratch_dir
 LEAST_CONFIDENCE = 0.35
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not among the dropped ones."""
-    gone = dropped.select(F.col("doc_id").alias("gone_id")).where("gone_id is not null").distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+def _without(docs: DataFrame, dropped: DataFrame, key: Column) -> DataFrame:
+    """The rows of ``docs`` whose key is not a doc_id among the dropped ones."""
+    gone = dropped.select(F.col("doc_id").alias("gone_id")).distinct()
+    return docs.join(gone, key == gone["gone_id"], "left_anti")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts under their row_id, as a doc_id may repeat or be null."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those in no language that the model
-    knows, which it names with little confidence."""
-    found = stored(identify_language(docs, train_language_model(docs)), "languages")
-    return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_CONFIDENCE)))
+    knows, which it names with little confidence. The others get a row_id, by
+    which later stages tell rows apart."""
+    key = F.xxhash64("doc_id", "text")
+    found = stored(identify_language(docs.select(key.alias("doc_id"), "text"), train_language_model(docs)), "languages")
+    dropped = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_CONFIDENCE))
+    return _without(docs, dropped, key).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-copies."""
-    return _without(docs, near_copies(docs).where("not kept"))
+    """Keep one row of every group of near-copies, one with the smallest doc_id."""
+    ids = docs.select("row_id", F.col("doc_id").alias("own_id"))
+    found = stored(near_copies(_by_row(docs)).join(ids, F.col("doc_id") == F.col("row_id")).select(
+        "doc_id", "component_id", "own_id"), "copies")
+    first = found.groupBy("component_id").agg(
+        F.min(F.struct(F.col("own_id").isNull().alias("unnamed"), "own_id", "doc_id")).alias("first"))
+    return _without(docs, found.join(first.select("first.doc_id"), "doc_id", "left_anti"), docs["row_id"])
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, contained_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _without(docs, contained_items(_by_row(docs), items), docs["row_id"])
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights,
     in the order of the mix."""
-    taken = mix_sources(docs).where("copies > 0").select(
-        F.col("doc_id").alias("mixed_id"), F.col("draw").alias("mixed_draw"), F.explode("finishes").alias("mixed_at"))
-    same = docs["doc_id"].eqNullSafe(taken["mixed_id"]) & (F.xxhash64(docs["doc_id"], docs["text"]) == taken["mixed_draw"])
-    return docs.join(taken, same).repartitionByRange("mixed_at").sortWithinPartitions("mixed_at").select(
-        *[docs[c] for c in docs.columns])
+    taken = mix_sources(docs, row_id="row_id").where("copies > 0").select(
+        F.col("row").alias("mixed_row"), F.explode("finishes").alias("mixed_at"))
+    return docs.join(taken, docs["row_id"] == taken["mixed_row"]).repartitionByRange("mixed_at").sortWithinPartitions(
+        "mixed_at").select(*[docs[c] for c in docs.columns])
 
 
 def token_output(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -59,8 +59,9 @@ def _running(rows: DataFrame, group: list[str], bucket: str, order: list[Column]
             .drop("inside", "offset", *[f"own_{c}" for c in [*group, bucket]]))
 
 
-def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float = 1.5) -> DataFrame:
-    """(doc_id, size, source_size, target, copies, finishes): how often every
+def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float = 1.5,
+                row_id: str | None = None) -> DataFrame:
+    """(row, doc_id, size, source_size, target, copies, finishes): how often every
     row of ``docs`` (doc_id, text, source) enters the mix, and the virtual time
     at which each copy does.
 
@@ -73,11 +74,11 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float
 
     Null and empty texts have no words and take no part (copies 0). Rows without
     a source form one of their own. Rows that repeat a doc_id are documents of
-    their own.
+    their own; ``row_id`` names a column that tells them apart, returned as row.
     """
     draw = F.xxhash64("doc_id", "text")
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw.alias("draw"),
-                               F.monotonically_increasing_id().alias("row")), "sizes")
+                               (F.col(row_id) if row_id else F.monotonically_increasing_id()).alias("row")), "sizes")
     buckets = max(1, math.ceil(sized.count() / BUCKET_ROWS))
     targets = stored(source_targets(sized, list(weights), share), "targets")
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
@@ -94,5 +95,5 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float
     taken = merged.where(F.col("before") + F.col("size") / 2 <= budget).groupBy("row").agg(
         F.count("*").alias("copies"), F.sort_array(F.collect_list("finish")).alias("finishes"))
     return told.join(taken, "row", "left").select(
-        "doc_id", "draw", "size", "source_size", "target", F.coalesce("copies", F.lit(0)).alias("copies"),
+        "row", "doc_id", "size", "source_size", "target", F.coalesce("copies", F.lit(0)).alias("copies"),
         F.coalesce("finishes", F.array().cast("array<double>")).alias("finishes"))
