@@ -33,12 +33,17 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those in no language that the model
-    knows, which it names with little confidence. The others get a row_id, by
-    which later stages tell rows apart."""
-    key = F.xxhash64("doc_id", "text")
-    found = stored(identify_language(docs.select(key.alias("doc_id"), "text"), train_language_model(docs)), "languages")
-    dropped = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_CONFIDENCE))
-    return _without(docs, dropped, key).withColumn("row_id", F.monotonically_increasing_id())
+    knows, which it names with little confidence. If no row has a language to
+    learn from, all documents with a letter stay. What stays gets a row_id, by which later
+    stages tell rows apart."""
+    key, model = F.xxhash64("doc_id", "text"), train_language_model(docs)
+    if model.languages:
+        found = stored(identify_language(docs.select(key.alias("doc_id"), "text"), model), "languages")
+        dropped = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_CONFIDENCE))
+        docs = _without(docs, dropped, key)
+    else:
+        docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,3 +37,9 @@ def test_repeated_rows_enter_the_mix_at_most_twice_each(spark, numbered):
     mixed = corpus_pipeline.source_mixing(spark, numbered, "")
     assert max(Counter(r.row_id for r in mixed.collect()).values()) <= 2
     assert mixed.count() <= 1.5 * numbered.count() + 2
+
+
+def test_documents_with_a_letter_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None, "a"), (2, "12 + 3", None, "a"), (3, None, None, "a"), (4, "漢字", None, "a")]
+    kept = corpus_pipeline.language_id(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
