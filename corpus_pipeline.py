@@ -64,17 +64,18 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights,
-    in the order of the mix."""
+    and say with mixed_at where in the mix each copy stands."""
     taken = mix_sources(docs, row_id="row_id").where("copies > 0").select(
         F.col("row").alias("mixed_row"), F.explode("finishes").alias("mixed_at"))
-    return docs.join(taken, docs["row_id"] == taken["mixed_row"]).repartitionByRange("mixed_at").sortWithinPartitions(
-        "mixed_at").select(*[docs[c] for c in docs.columns])
+    return docs.join(taken, docs["row_id"] == taken["mixed_row"]).drop("mixed_row")
 
 
 def token_output(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the token files and return where each document lies in them."""
+    """Write the token files in the order of the mix and return where each
+    document lies in them."""
     path = scratch_dir(spark, "tokens")
-    write_token_shards(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    write_token_shards(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path,
+                       order=("mixed_at", "row_id"))
     return read_token_shards(spark, path)
 
 

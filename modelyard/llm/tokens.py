@@ -1,5 +1,5 @@
-"""Token-id files: every document's ids in ascending doc_id order, one wavelet
-matrix per shard, written and read as a table of any store Spark reaches."""
+"""Token-id files: every document's ids in a given order, one wavelet matrix per
+shard, written and read as a table of any store Spark reaches."""
 
 from __future__ import annotations
 
@@ -102,12 +102,12 @@ def _encoder(tokenizer_file: str) -> Encoder:
     return Encoder(tokenizer_file)
 
 
-def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str) -> None:
+def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, order: tuple[str, ...] = ("doc_id",)) -> None:
     """Encode every text of ``docs`` (doc_id, text) and write the ids to a new
     table at ``path``.
 
-    Rows are sorted by doc_id over all shards, nulls first; rows that repeat a
-    doc_id are ordered by a hash of their text. A null or empty text has the
+    Rows are sorted by the columns ``order`` over all shards, nulls first; rows
+    alike in them are ordered by a hash of their text. A null or empty text has the
     end id alone. A shard is closed after the document that fills it.
     """
     def pack(doc_ids: list, ids: list[np.ndarray], lengths: list[np.ndarray], width: int, at: int) -> pa.RecordBatch:
@@ -136,9 +136,10 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str) -> None:
         if doc_ids:
             yield pack(doc_ids, ids, lengths, encoder.width, at)
 
-    order = [F.col("doc_id"), F.xxhash64("text")]
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(*order)
-     .sortWithinPartitions(*order).mapInArrow(encode, SHARDS).write.option("compression", "zstd").parquet(path))
+    by = [*map(F.col, order), F.xxhash64("text")]
+    rest = [c for c in order if c != "doc_id"]
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *rest).repartitionByRange(*by)
+     .sortWithinPartitions(*by).mapInArrow(encode, SHARDS).write.option("compression", "zstd").parquet(path))
 
 
 def matrix_of(row: dict) -> WaveletMatrix:

@@ -43,3 +43,9 @@ def test_documents_with_a_letter_stay_when_no_language_is_known(spark):
     rows = [(1, "some words", None, "a"), (2, "12 + 3", None, "a"), (3, None, None, "a"), (4, "漢字", None, "a")]
     kept = corpus_pipeline.language_id(spark, spark.createDataFrame(rows, DOCS), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_token_files_keep_the_order_of_the_mix(spark, numbered):
+    mixed = stored(corpus_pipeline.source_mixing(spark, numbered, ""), "mixed")
+    written = corpus_pipeline.token_output(spark, mixed, "").orderBy("start").collect()
+    assert [r.doc_id for r in written] == [r.doc_id for r in mixed.orderBy("mixed_at", "row_id").collect()]
