@@ -1,5 +1,5 @@
-"""Test items that stand inside documents, found by size-partitioned MinHash
-containment search with built-in SQL functions."""
+"""Test items that stand inside documents, found by an exact prefix filter on
+shingle hashes with built-in SQL functions."""
 
 from __future__ import annotations
 
@@ -23,10 +23,10 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, contain
     """(doc_id, item_id, shared, item_shingles, containment) for every document
     that holds at least ``containment`` of a test item's distinct shingles.
 
-    Items are partitioned by size. An item of n shingles is sketched by its
-    floor((1 - containment) * n) + 1 smallest MinHash values: a document that
+    An item of n shingles is looked up by its
+    floor((1 - containment) * n) + 1 smallest shingle hashes: a document that
     holds enough of the item cannot lack them all, however much longer it is.
-    Documents that meet a sketch value are then compared with the item on the
+    Documents that have one of these hashes are then compared with the item on the
     exact shingles.
 
     Items and documents with fewer than ``shingle`` words, null and empty ones
