@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.llm.alignment import align_tokenizers
 from modelyard.llm.archive import archived_pages, read_archive, write_archive
 from modelyard.llm.decontamination import contained_items
 from modelyard.llm.language import identify_language, train_language_model
@@ -82,6 +83,12 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def tokenizer_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return align_tokenizers(_table(spark, folder, "documents"), tokenizer_file(),
+                            os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an
     earlier document has."""
