@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from modelyard.llm.shared import stored
 
 BLOCK_CHARS, BLOCK_DOCS = 8 << 20, 1 << 16
-KNOWN_PIECES, KNOWN_CHARS = 1 << 18, 48
+KNOWN_WORDS, KNOWN_CHARS = 1 << 19, 48
 # No token of either kind goes on over a space behind a visible character. A text's last spaces stay with its last word.
 _CUT = re.compile(r"(?<=[^\s\u180e\u200b]) (?! *\Z)")
 
@@ -47,72 +47,92 @@ class Aligner:
         self.a_bytes = {i: bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
                         for token, i in self.a.get_vocab().items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(pieces)]
+        self.b_bytes = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                        for i, p in enumerate(pieces)}
+        self.sizes = [np.array([len(kind.get(i, b"")) for i in range(max(kind) + 1)]) for kind in (self.a_bytes, self.b_bytes)]
+        # What stands for each id in the text of the groups: "7," or, for the last id of a kind in a group, "7|" or "7;".
+        self.ids = max(map(len, self.sizes))
+        written = [f"{i}{mark}".encode() for mark in ",|,;" for i in range(self.ids)]
+        self.written_size = np.array(list(map(len, written)))
+        self.written = np.array(written).view(np.uint8).reshape(len(written), -1)
         self._forget()
 
     def _forget(self) -> None:
+        """Drop all known words: for each, its numbers of tokens of either kind and
+        of groups (-1 for a word without tokens), written ids and linked pairs."""
         self.known: dict[str, int] = {}
-        self.counts, self.groups = array("q"), []
-        self.pairs, self.ends = array("q"), array("q", [0])
+        self.counts, self.marks, self.pairs = array("q"), array("i"), array("q")
+
+    def _tokens(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer the ids of all words and how many each word has."""
+        found = ([e.ids for e in self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)],
+                 self.b.encode(words, num_threads=1))
+        sizes = [np.fromiter(map(len, ids), np.int64, len(ids)) for ids in found]
+        return [(np.fromiter(chain.from_iterable(ids), np.int64, n.sum()), n) for ids, n in zip(found, sizes)]
 
     def _learn(self, words: list[str]) -> None:
         """Add new words, each with the space before it, to the known ones. A word
-        that the tokenizers don't give back byte by byte gets no group text."""
-        found_a = self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, found_a, self.b.encode(words, num_threads=1)):
-            a, whole = a.ids, f" {word}".encode()
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            self.known[word] = len(self.groups)
-            if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
-                self.groups.append(None)
-                self.counts.extend((0, 0, 0))
+        that a tokenizer doesn't give back byte by byte has no tokens."""
+        if not words:
+            return
+        (a, n_a), (b, n_b) = self._tokens(words)
+        whole = b"".join([f" {w}".encode() for w in words])
+        if any(b"".join(map(kind.__getitem__, ids.tolist())) != whole
+               for kind, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+            if len(words) > 1:
+                self._learn(words[: len(words) // 2])
+                self._learn(words[len(words) // 2:])
             else:
-                groups, size = [], len(self.pairs)
-                i = j = first_i = first_j = end_a = end_b = 0
-                while i < len(a) or j < len(b):
-                    if end_a <= end_b and i < len(a):
-                        end_a, i = end_a + len(a_parts[i]), i + 1
-                    else:
-                        end_b, j = end_b + len(b_parts[j]), j + 1
-                    if end_a == end_b:
-                        groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                        self.pairs.append(a[i - 1] << 32 | b[j - 1])
-                        first_i, first_j = i, j
-                self.groups.append(";".join(groups))
-                self.counts.extend((len(a), len(b), len(self.pairs) - size))
-            self.ends.append(len(self.pairs))
+                self.known[words[0]] = len(self.counts) // 3
+                self.counts.extend((-1, 0, 0))
+            return
+        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        both = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        last_a, last_b = np.searchsorted(ends_a, both), np.searchsorted(ends_b, both)
+        group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
+        closes_a, closes_b = ends_a == both[group_a], ends_b == both[group_b]
+        marks = np.zeros(len(a) + len(b), np.int32)
+        marks[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = a + self.ids * closes_a
+        marks[np.arange(len(b)) + last_a[group_b] + 1] = b + self.ids * (2 + closes_b)
+        groups = np.diff(group_a[np.cumsum(n_a) - 1] + 1, prepend=0)
+        self.known.update(zip(words, range(len(self.counts) // 3, len(self.counts) // 3 + len(words))))
+        self.counts.frombytes(np.stack([n_a, n_b, groups], 1).tobytes())
+        self.marks.frombytes(marks.tobytes())
+        self.pairs.frombytes((a[last_a] << 32 | b[last_b]).tobytes())
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
         """Per text (tokens of one kind, of the other, groups) and a digest of its
         groups; and for every link its text's number and its pair of ids."""
-        if len(self.known) > KNOWN_PIECES or len(self.pairs) > 16 * KNOWN_PIECES:
+        if len(self.known) > KNOWN_WORDS or len(self.marks) > 16 * KNOWN_WORDS:
             self._forget()
         words = [_CUT.split(text) if text else [] for text in texts]
         self._learn(list({w for own in words for w in own if w not in self.known}))
-        known, groups = self.known, self.groups
-        slots = [[known[w] for w in own] for own in words]
-        long_words = [w for own in words for w in own if len(w) > KNOWN_CHARS]
-        digests = []
-        for n, own in enumerate(slots):
-            parts = [groups[s] for s in own]
-            if not parts or None in parts:
-                slots[n] = []
-                digests.append("")
-            else:
-                digests.append(hashlib.sha256(";".join(parts).encode()).hexdigest())
-        sizes = np.fromiter(map(len, slots), np.int64, len(slots))
-        flat = np.fromiter(chain.from_iterable(slots), np.int64, sizes.sum())
-        text_of = np.repeat(np.arange(len(slots)), sizes)
-        each = np.frombuffer(self.counts, np.int64).reshape(-1, 3)[flat]
-        counts = np.stack([np.bincount(text_of, each[:, k], len(slots)) for k in range(3)], 1).astype(np.int64)
-        ends = np.frombuffer(self.ends, np.int64)
-        lengths = ends[flat + 1] - ends[flat]
-        at = np.repeat(ends[flat] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        pairs = np.frombuffer(self.pairs, np.int64)[at] if len(at) else np.zeros(0, np.int64)
-        for word in long_words:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        flat = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
+        text_of = np.repeat(np.arange(len(words)), sizes)
+        known = np.frombuffer(self.counts, np.int64).reshape(-1, 3)
+        whole = np.bincount(text_of, known[flat, 0] < 0, len(words)) == 0
+        flat, text_of = flat[whole[text_of]], text_of[whole[text_of]]
+        counts = np.stack([np.bincount(text_of, known[flat, k], len(words)) for k in range(3)], 1).astype(np.int64)
+
+        n_marks = np.maximum(known[:, 0], 0) + known[:, 1]
+        marks = np.frombuffer(self.marks, np.int32)[_stretches(np.cumsum(n_marks) - n_marks, n_marks, flat)]
+        lengths = self.written_size[marks]
+        written = self.written[marks][np.arange(self.written.shape[1]) < lengths[:, None]].tobytes()
+        ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts[:, 0] + counts[:, 1]))]
+        digests = [hashlib.sha256(written[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
+
+        pairs = np.frombuffer(self.pairs, np.int64)[_stretches(np.cumsum(known[:, 2]) - known[:, 2], known[:, 2], flat)]
+        text_of = np.repeat(text_of, known[flat, 2])
+        for word in [w for own in words for w in own if len(w) > KNOWN_CHARS]:
             self.known.pop(word, None)
-        return counts, digests, np.repeat(text_of, lengths), pairs
+        return counts, digests, text_of, pairs
+
+
+def _stretches(first: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Positions of the stretches ``which``, one after the other."""
+    own = sizes[which]
+    return np.repeat(first[which] - np.cumsum(own) + own, own) + np.arange(own.sum())
 
 
 def bitmaps(pairs: np.ndarray, docs: np.ndarray, n_docs: int) -> dict[str, pa.Array]:
