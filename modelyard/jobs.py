@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from modelyard.operators import evaluation as ev
 from modelyard.operators import training as tr
-from modelyard.plans import holdout, mlp, models, releases, sales, tracking
+from modelyard.plans import holdout, mlp, models, releases, returns, sales, tracking
 from modelyard.functions.columns import utc_wall_clock
-from modelyard.session import build_session
+from modelyard.session import build_session, stored
 from modelyard.sources import sinks, tracker
 from modelyard.sources.tables import FEATURE_COLUMNS, append_table, if_written, read_table
 
@@ -42,10 +42,10 @@ def wait_for_audit(spark: SparkSession, audit: str, pipeline: str, day: dt.date,
 
 
 def sales_etl(spark: SparkSession, tables: str, out: str, as_of: dt.datetime | None = None) -> dict:
-    """Daily feature job: publish train/test sets and the fitted vocabularies,
-    then append the audit row."""
+    """Daily feature job: publish train/test sets and what their features were
+    fitted with, then append the audit row."""
     return sales.run_sales_etl(spark, tables, f"{out}/sales", as_of, audit=f"{out}/audit",
-                               vocabulary=f"{out}/vocabulary")
+                               vocabulary=f"{out}/vocabulary", numbers=f"{out}/fitted_numbers")
 
 
 def preprocess_samples(spark: SparkSession, tables: str, out: str) -> dict:
@@ -64,7 +64,8 @@ def preprocess_samples(spark: SparkSession, tables: str, out: str) -> dict:
 def tree_models(spark: SparkSession, tables: str, out: str, as_of: dt.datetime | None = None,
                 wait_s: int = 3600) -> DataFrame:
     """Daily training job: fit both tree models, log them as runs, store
-    importances, tag the champion and save both models with their features."""
+    importances, tag the champion, save both models with their features, and the
+    champion once more as a pipeline that scores raw sales."""
     now = dt.datetime.now(UTC)
     as_of = as_of or now.replace(hour=0, minute=0, second=0, microsecond=0)
     if not wait_for_audit(spark, f"{out}/audit", "ml_data_etl", now.date(), wait_s):
@@ -93,9 +94,27 @@ def tree_models(spark: SparkSession, tables: str, out: str, as_of: dt.datetime |
     result = models.tree_models_daily_from(spark, m, as_of)
     best = result.where(F.col("is_best")).select("run_id", F.lit("is_best").alias("key"), F.lit("true").alias("value"))
     tracker.log_tags(best, f"{out}/tracker")
+    champion, numbers = result.where("is_best").first(), spark.read.parquet(f"{out}/fitted_numbers").first()
+    tr.save_model(spark, returns.return_pipeline(numbers["median_age"], numbers["amount_cut"], m.design,
+                                                 m.models[champion["model_type"]]), f"{out}/champion",
+                  {"model_type": champion["model_type"], "run_id": champion["run_id"], "features": m.design.feature_names})
     return result
 
 
+def return_scoring(spark: SparkSession, tables: str, out: str) -> None:
+    """Score every sale with the champion that the daily training job saved."""
+    returns.sales_return_scoring(spark, tables, f"{out}/champion").write.mode("overwrite").parquet(f"{out}/return_scores")
+
+
+def return_backtest(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Write the scores of the return model's backtest and its metrics per cut-off."""
+    scored = stored(returns.return_model_backtest(spark, tables), "backtest")
+    scored.write.mode("overwrite").parquet(f"{out}/backtest/scores")
+    metrics = returns.backtest_metrics(scored, read_table(spark, tables, "sales_data"))
+    metrics.write.mode("overwrite").parquet(f"{out}/backtest/metrics")
+    return spark.read.parquet(f"{out}/backtest/metrics")
+
+
 def gated_training(spark: SparkSession, tables: str, out: str, model_type: str = "random_forest",
                    hyperparams: dict | None = None, version: str = "1") -> DataFrame:
     """Fit, evaluate and gate the classifier; write its reports, log the run and
@@ -184,7 +203,8 @@ def release(spark: SparkSession, tables: str, out: str) -> DataFrame:
 
 JOBS = {"sales_etl": sales_etl, "preprocess_samples": preprocess_samples, "tree_models": tree_models, "gated_training": gated_training,
         "mlp_training": mlp_training, "evaluation_logging": evaluation_logging,
-        "deployment_validation": deployment_validation, "promote": promote, "release": release}
+        "deployment_validation": deployment_validation, "promote": promote, "release": release,
+        "return_scoring": return_scoring, "return_backtest": return_backtest}
 
 
 def main(argv: list[str] | None = None) -> None:
