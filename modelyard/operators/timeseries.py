@@ -8,9 +8,12 @@ because maps cannot be grouped or joined on.
 Range functions are evaluated on a grid ``t_k = start + k * step``. Instead of
 a range join between grid and samples, each sample is exploded onto the grid
 steps whose look-back window contains it (at most ``window / step + 1`` of
-them) and grouped by (series, t). Every group is bounded by the samples of one
-window, so a long or hot series spreads over many groups and tasks, and the
-aggregation combines partially before the shuffle.
+them) and grouped by (series, t).
+
+Counter windows are summed up, not collected: a pass along each series first
+notes how much of the counter its resets have hidden so far, after which a
+window's first and last sample say how much it grew. That needs each sample in
+one shuffle only once.
 """
 
 from __future__ import annotations
@@ -153,20 +156,23 @@ def _floor_div(x: Column, s: int) -> Column:
     return ((x - F.pmod(x, F.lit(s))) / F.lit(s)).cast("bigint")
 
 
-def on_grid(samples: DataFrame, grid: Grid) -> DataFrame:
-    """Each sample repeated for every grid step t with ts in [t - window, t].
-
-    Samples that no step sees are left out first, a filter that reaches the scan.
-    """
+def within_reach(samples: DataFrame, grid: Grid) -> DataFrame:
+    """The samples that any step sees, a filter that reaches the scan."""
     first_us = grid.start_us - grid.window_s * MICROS
     last_us = grid.start_us + grid.n_steps * grid.step_s * MICROS
-    samples = samples.where(F.col("ts").between(F.timestamp_micros(F.lit(first_us)), F.timestamp_micros(F.lit(last_us))))
+    return samples.where(F.col("ts").between(F.timestamp_micros(F.lit(first_us)), F.timestamp_micros(F.lit(last_us))))
+
+
+def on_grid(samples: DataFrame, grid: Grid) -> DataFrame:
+    """Each sample repeated for every grid step t with ts in [t - window, t]."""
+    samples = within_reach(samples, grid)
     rel = F.unix_micros(F.col("ts")) - F.lit(grid.start_us)
     step = grid.step_s * MICROS
     k_lo = F.greatest(-_floor_div(-rel, step), F.lit(0).cast("bigint"))
     k_hi = F.least(_floor_div(rel + F.lit(grid.window_s * MICROS), step), F.lit(grid.n_steps).cast("bigint"))
     ks = F.when(k_lo <= k_hi, F.sequence(k_lo, k_hi)).otherwise(F.array().cast("array<bigint>"))
-    return samples.select("metric", "lkey", "ts", "value", F.explode(ks).alias("k"))
+    rest = [c for c in samples.columns if c not in ("labels", "ingested_at")]
+    return samples.select(*rest, F.explode(ks).alias("k"))
 
 
 def instant(samples: DataFrame, grid: Grid) -> DataFrame:
@@ -177,11 +183,27 @@ def instant(samples: DataFrame, grid: Grid) -> DataFrame:
                     "value", "sample_ts")
 
 
+WINDOW_SCHEMA = ("metric string, lkey array<struct<key:string,value:string>>, t_us long, n long, first_us long, "
+                 "first_value double, last_us long, last_value double, resets double, prev_us long, prev_value double")
+
+
 def windows(samples: DataFrame, grid: Grid) -> DataFrame:
-    """Distinct (ts, value) samples of each series inside each step's window, sorted by ts."""
-    g = on_grid(samples, grid).groupBy("metric", "lkey", "k").agg(
-        F.array_sort(F.collect_set(F.struct(F.unix_micros("ts").alias("us"), "value"))).alias("w"))
-    return g.withColumn("t_us", F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_s * MICROS))
+    """What rates need of each series's distinct samples in every step's window:
+    their number n, the first, the last and, where it exists, the one before the
+    last, and the sum of the values that were reset within it."""
+    series = ["metric", "lkey"]
+    along = Window.partitionBy(*series).orderBy("us")
+    counted = (within_reach(samples, grid).withColumn("us", F.unix_micros("ts")).repartition(*series)
+               .dropDuplicates([*series, "us", "value"])
+               .withColumns({"prev_us": F.lag("us").over(along), "prev_value": F.lag("value").over(along)}))
+    lost = F.when(F.col("value") < F.col("prev_value"), F.col("prev_value")).otherwise(0.0)
+    counted = counted.withColumn("lost", F.sum(lost).over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    found = on_grid(counted, grid).groupBy(*series, "k").agg(
+        F.count("*").alias("n"), F.min("us").alias("first_us"), F.min_by("value", "us").alias("first_value"),
+        F.max("us").alias("last_us"), F.max_by("value", "us").alias("last_value"),
+        (F.max_by("lost", "us") - F.min_by("lost", "us")).alias("resets"),
+        F.max_by("prev_us", "us").alias("prev_us"), F.max_by("prev_value", "us").alias("prev_value"))
+    return found.withColumn("t_us", F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_s * MICROS))
 
 
 def is_counter(metric: Column) -> Column:
@@ -191,29 +213,25 @@ def is_counter(metric: Column) -> Column:
     return cond
 
 
-def _rate_from_window(w: Column, t_us: Column, window_s: int) -> Column:
-    n = F.size(w)
-    first, last = w[0], F.element_at(w, -1)
-    resets = F.aggregate(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), F.lit(0.0),
-                         lambda acc, i: acc + F.when((i < n) & (w[i]["value"] < w[i - 1]["value"]),
-                                                     w[i - 1]["value"]).otherwise(F.lit(0.0)))
-    growth = last["value"] - first["value"] + resets
-    span = (last["us"] - first["us"]) / F.lit(float(MICROS))
+def _rate_of_window(window_s: int) -> Column:
+    seconds = F.lit(float(MICROS))
+    n, first, last, t_us = F.col("n"), F.col("first_us"), F.col("last_us"), F.col("t_us")
+    growth = F.col("last_value") - F.col("first_value") + F.col("resets")
+    span = (last - first) / seconds
     avg = span / (n - 1)
-    head0 = (first["us"] - (t_us - F.lit(window_s * MICROS))) / F.lit(float(MICROS))
-    tail0 = (t_us - last["us"]) / F.lit(float(MICROS))
-    head1 = F.when((growth > 0) & (first["value"] >= 0), F.least(head0, span * first["value"] / growth)) \
+    head0 = (first - (t_us - F.lit(window_s * MICROS))) / seconds
+    tail0 = (t_us - last) / seconds
+    head1 = F.when((growth > 0) & (F.col("first_value") >= 0), F.least(head0, span * F.col("first_value") / growth)) \
         .otherwise(head0)
     head = F.when(head1 >= avg * 1.1, avg / 2).otherwise(head1)
     tail = F.when(tail0 >= avg * 1.1, avg / 2).otherwise(tail0)
     return F.when(n >= 2, growth * (span + head + tail) / span / F.lit(float(window_s)))
 
 
-def _irate_from_window(w: Column) -> Column:
-    n = F.size(w)
-    last, prev = F.element_at(w, -1), F.element_at(w, -2)
-    growth = F.when(last["value"] < prev["value"], last["value"]).otherwise(last["value"] - prev["value"])
-    return F.when(n >= 2, growth / ((last["us"] - prev["us"]) / F.lit(float(MICROS))))
+def _irate_of_window() -> Column:
+    last, prev = F.col("last_value"), F.col("prev_value")
+    growth = F.when(last < prev, last).otherwise(last - prev)
+    return F.when(F.col("n") >= 2, growth / ((F.col("last_us") - F.col("prev_us")) / F.lit(float(MICROS))))
 
 
 def _window_result(wins: DataFrame, value: Column, name: str) -> DataFrame:
@@ -226,14 +244,14 @@ def rate(samples: DataFrame, grid: Grid) -> DataFrame:
     """Per-second counter growth over each window, corrected for resets and
     extrapolated to the window edges; fewer than two samples give no row."""
     wins = windows(samples.where(is_counter(F.col("metric"))), grid)
-    return _window_result(wins, _rate_from_window(F.col("w"), F.col("t_us"), grid.window_s), "rate")
+    return _window_result(wins, _rate_of_window(grid.window_s), "rate")
 
 
 def irate(samples: DataFrame, grid: Grid) -> DataFrame:
     """Per-second rate from the last two samples in each window; after a reset
     the new value is the growth."""
     wins = windows(samples.where(is_counter(F.col("metric"))), grid)
-    return _window_result(wins, _irate_from_window(F.col("w")), "irate")
+    return _window_result(wins, _irate_of_window(), "irate")
 
 
 # ------------------------------------------------------------------ vector sources
@@ -255,26 +273,24 @@ class SampleVectors:
 
 
 class WindowVectors:
-    """The same vectors computed from stored per-(series, step) windows
-    (``metric, lkey, t_us, w``), as a stream produces them."""
+    """The same vectors computed from windows of WINDOW_SCHEMA, as a stream closes them."""
 
     def __init__(self, wins: DataFrame, window_s: int = 300):
         self.wins = wins.withColumn("labels", F.map_from_entries("lkey"))
         self.window_s = window_s
 
     def instant(self, cond: Column) -> DataFrame:
-        w = self.wins.where(cond)
-        last = F.element_at(F.col("w"), -1)
-        return w.select("metric", "labels", "lkey", F.timestamp_micros("t_us").alias("t"),
-                        last["value"].alias("value"), F.timestamp_micros(last["us"]).alias("sample_ts"))
+        return self.wins.where(cond).select(
+            "metric", "labels", "lkey", F.timestamp_micros("t_us").alias("t"), F.col("last_value").alias("value"),
+            F.timestamp_micros("last_us").alias("sample_ts"))
 
     def rate(self, cond: Column) -> DataFrame:
         w = self.wins.where(cond & is_counter(F.col("metric")))
-        return _window_result(w, _rate_from_window(F.col("w"), F.col("t_us"), self.window_s), "rate")
+        return _window_result(w, _rate_of_window(self.window_s), "rate")
 
     def irate(self, cond: Column) -> DataFrame:
         w = self.wins.where(cond & is_counter(F.col("metric")))
-        return _window_result(w, _irate_from_window(F.col("w")), "irate")
+        return _window_result(w, _irate_of_window(), "irate")
 
 
 # ------------------------------------------------------------------ combining

@@ -1,20 +1,18 @@
 """Streaming monitoring: counter rates over sliding windows and alert state.
 
-Stage one turns the sample stream into per-(series, step) windows: each
-accepted sample is exploded onto the grid steps whose five-minute window holds
-it, and a stateful aggregation keeps the distinct samples of every open
-(series, step). Samples that arrived more than ``lateness`` after their time
-are dropped and counted. The watermark on the step time is the lateness plus
-the window plus a margin, so no accepted sample can reach a window whose state
-was already released.
-
-Every micro-batch writes the windows it updated under its batch id
-(overwrite, so a replayed batch replaces itself); the latest version of a
-window is its value. Steps older than the watermark are closed: their alert
-rule values are computed once, with the same panel code as the batch jobs,
-and appended for stage two.
-
-Stage two reads the rule values as a stream and carries each rule and
+Stage one keeps the recent samples of each series as its state. When the
+watermark passes a step of the evaluation grid, a timer of the series sums up
+the step's window and lets go of samples that no later step sees. Every window
+is therefore written once, and all series close a step in the same micro-batch,
+so rates and the ratios that alert rules are made of need nothing but that
+batch. A micro-batch that runs again after a failure replaces what it wrote.
+
+Samples that arrived more than ``lateness`` after their time are dropped and
+counted. The watermark stays behind by that much and a margin, so no accepted
+sample can come after its windows have closed. The clock, a second input
+without samples of its own, closes what is left when the input has ended.
+
+Stage two reads the alert rule values as a stream and carries each rule and
 series's (active_since, last step) state across micro-batches and restarts
 with ``applyInPandasWithState``; a series silent for longer than its rule's
 duration plus five minutes is forgotten through an event-time timeout.
@@ -22,6 +20,10 @@ duration plus five minutes is forgotten through an event-time timeout.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,10 @@ from modelyard.sources.tables import SCHEMAS, if_written
 
 LATENESS_S = 600
 MARGIN_S = 60
-WINDOW_SCHEMA = "metric string, lkey array<struct<key:string,value:string>>, k bigint, t timestamp, " \
-                "w array<struct<us:bigint,value:double>>"
+CLOCK_METRIC = "clock"
+AFTER_ALL = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
+LABEL_ENTRIES = "array<struct<key:string,value:string>>"
+CLOSED_SCHEMA = ts.WINDOW_SCHEMA.replace(f"lkey {LABEL_ENTRIES}", "series string")
 VALUE_SCHEMA = "alert string, labels map<string,string>, t timestamp, value double"
 ALERT_SCHEMA = ("alert string, labels map<string,string>, t timestamp, state string, active_since timestamp, "
                 "value double, severity string")
@@ -57,70 +61,92 @@ def _accepted(raw: DataFrame, lateness_s: int) -> tuple:
     return raw.where(on_time), raw.where(~on_time)
 
 
-def window_updates(raw: DataFrame, grid: ts.Grid, lateness_s: int = LATENESS_S) -> DataFrame:
-    """Streaming per-(series, step) windows of accepted samples."""
+def _closing(grid: ts.Grid):
+    """State function of one series: keep its samples and close its windows."""
+    step_us, window_us = grid.step_s * ts.MICROS, grid.window_s * ts.MICROS
+
+    def close(us: np.ndarray, value: np.ndarray, steps: range) -> Iterator[tuple]:
+        lost = np.cumsum(np.where(value[1:] < value[:-1], value[:-1], 0.0))
+        lost = np.concatenate([[0.0], lost])
+        for k in steps:
+            t = grid.start_us + k * step_us
+            a, b = np.searchsorted(us, t - window_us), np.searchsorted(us, t, "right") - 1
+            if b >= a:
+                before = (us[b - 1], value[b - 1]) if b else (None, None)
+                yield (t, b - a + 1, us[a], value[a], us[b], value[b], lost[b] - lost[a], *before)
+
+    def work(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        us, value, following = state.get if state.exists else ([], [], 0)
+        found = [(np.array(us, np.int64), np.array(value, float))]
+        if not state.hasTimedOut:
+            found += [(f["us"].to_numpy(), f["value"].to_numpy()) for f in frames]
+        us, value = (np.concatenate(part) for part in zip(*found))
+        order = np.lexsort((value, us))
+        us, value = us[order], value[order]
+        new = np.append(True, (np.diff(us) != 0) | (np.diff(value) != 0))[: len(us)]
+        us, value, passed_ms = us[new], value[new], state.getCurrentWatermarkMs()
+
+        # Steps before the watermark are over; those after the last sample's reach have nothing to sum up.
+        over = min((passed_ms * 1000 - 1 - grid.start_us) // step_us, grid.n_steps)
+        last = min(over, (int(us[-1]) + window_us - grid.start_us) // step_us) if len(us) else over
+        closed = list(close(us, value, range(following, last + 1)))
+        following = max(following, over + 1)
+        seen = us >= grid.start_us + following * step_us - window_us
+        if seen.any() and following <= grid.n_steps and key[0] != CLOCK_METRIC:
+            state.update((us[seen].tolist(), value[seen].tolist(), following))
+            state.setTimeoutTimestamp(max((grid.start_us + following * step_us) // 1000, passed_ms + 1))
+        elif state.exists:
+            state.remove()
+        if closed and key[0] != CLOCK_METRIC:
+            out = pd.DataFrame(closed, columns=["t_us", "n", "first_us", "first_value", "last_us", "last_value",
+                                                "resets", "prev_us", "prev_value"])
+            out.insert(0, "series", key[1])
+            out.insert(0, "metric", key[0])
+            yield out.astype({"prev_us": "Int64"})
+
+    return work
+
+
+def closed_windows(raw: DataFrame, clock: DataFrame, grid: ts.Grid, lateness_s: int = LATENESS_S) -> DataFrame:
+    """Stream of the windows of accepted samples, each once, when it is over."""
     accepted, _ = _accepted(raw, lateness_s)
-    exploded = ts.on_grid(ts.parse_samples(accepted), grid).withColumn("t", grid.t_of(F.col("k")))
-    delay = lateness_s + grid.window_s + MARGIN_S
-    return (exploded.withWatermark("t", f"{delay} seconds")
-            .groupBy("metric", "lkey", "k", "t")
-            .agg(F.array_sort(F.collect_set(F.struct(F.unix_micros("ts").alias("us"), "value"))).alias("w")))
-
-
-def latest_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Current value of every window: its version from the latest batch."""
-    w = spark.read.schema(WINDOW_SCHEMA + ", batch bigint").parquet(f"{out}/windows")
-    latest = w.groupBy("metric", "lkey", "k").agg(F.max_by(F.struct("t", "w"), "batch").alias("x"))
-    return latest.select("metric", "lkey", "k", "x.t", "x.w", F.unix_micros("x.t").alias("t_us"))
-
-
-def _closed_upto(spark: SparkSession, out: str) -> int | None:
-    progress = if_written(lambda: spark.read.parquet(f"{out}/progress"))
-    return progress.agg(F.max("closed_us")).first()[0] if progress is not None else None
-
-
-def _write_closed(spark: SparkSession, out: str, lo_us: int | None, hi_us: int | None, tag: str,
-                  evaluate_alerts: bool) -> None:
-    """Write the rates of windows that just closed, and (optionally) the alert
-    rule values of their steps, once."""
-    wins = latest_windows(spark, out)
-    if lo_us is not None:
-        wins = wins.where(F.col("t_us") > F.lit(lo_us))
-    if hi_us is not None:
-        wins = wins.where(F.col("t_us") <= F.lit(hi_us))
-    wins = wins.persist()
-    vec = ts.WindowVectors(wins)
-    vec.rate(F.lit(True)).select("metric", "labels", "t", "rate").write.mode("overwrite").parquet(
-        f"{out}/rates/part={tag}")
-    if evaluate_alerts:
-        mon.alert_series(vec).write.mode("overwrite").parquet(f"{out}/values/part={tag}")
-    wins.unpersist()
+    samples = ts.within_reach(ts.parse_samples(accepted), grid).select("metric", F.to_json("lkey").alias("series"), "ts", "value")
+    rows = samples.union(clock.select("metric", F.lit("").alias("series"), "ts", "value"))
+    return (rows.withWatermark("ts", f"{lateness_s + MARGIN_S} seconds").withColumn("us", F.unix_micros("ts"))
+            .groupBy("metric", "series").applyInPandasWithState(
+                _closing(grid), CLOSED_SCHEMA, "us array<long>, value array<double>, following long", "append",
+                GroupStateTimeout.EventTimeTimeout)
+            .withColumn("series", F.from_json("series", LABEL_ENTRIES)).withColumnRenamed("series", "lkey"))
+
+
+def tick(spark: SparkSession, out: str, at: dt.datetime | None = None) -> None:
+    """Set the clock of a stream: windows that end well before ``at`` can close
+    though no series reports. Without a time, only create it."""
+    rows = [(CLOCK_METRIC, "{}", at, 0.0, at)] if at else []
+    spark.createDataFrame(rows, SCHEMAS["metric_samples"]).write.mode("append").parquet(f"{out}/clock")
 
 
 def start_windows(raw: DataFrame, out: str, checkpoint: str, grid: ts.Grid = mon.DASHBOARD_GRID,
                   lateness_s: int = LATENESS_S, evaluate_alerts: bool = True, available_now: bool = True):
     """Start stage one; returns the (windows, late-count) queries."""
     spark = raw.sparkSession
-    delay_us = (lateness_s + grid.window_s + MARGIN_S) * ts.MICROS
+    if if_written(lambda: spark.read.parquet(f"{out}/clock")) is None:
+        tick(spark, out)
+    clock = spark.readStream.schema(SCHEMAS["metric_samples"]).parquet(f"{out}/clock")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out}/windows/batch={batch_id}")
-        top = batch.agg(F.max(F.unix_micros("t"))).first()[0]
-        if top is not None:
-            before = _closed_upto(spark, out)
-            closed = top - delay_us
-            if before is None or closed > before:
-                _write_closed(spark, out, before, closed, f"b{batch_id}", evaluate_alerts)
-                spark.createDataFrame([(batch_id, closed)], "batch bigint, closed_us bigint") \
-                    .write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}")
+        vectors = ts.WindowVectors(batch, grid.window_s)
+        vectors.rate(F.lit(True)).select("metric", "labels", "t", "rate").write.mode("overwrite").parquet(
+            f"{out}/rates/part=b{batch_id}")
+        if evaluate_alerts:
+            mon.alert_series(vectors).write.mode("overwrite").parquet(f"{out}/values/part=b{batch_id}")
         batch.unpersist()
 
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 seconds")
 
-    q1 = trig(window_updates(raw, grid, lateness_s).writeStream.outputMode("update")
+    q1 = trig(closed_windows(raw, clock, grid, lateness_s).writeStream.outputMode("append")
               .foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/windows")).start()
     _, late = _accepted(raw, lateness_s)
     q2 = trig(late.select("metric", "labels", "ts", "ingested_at").writeStream.format("parquet")
@@ -128,11 +154,6 @@ def start_windows(raw: DataFrame, out: str, checkpoint: str, grid: ts.Grid = mon
     return q1, q2
 
 
-def flush_values(spark: SparkSession, out: str, evaluate_alerts: bool = True) -> None:
-    """At the end of the input every remaining step is closed: write them."""
-    _write_closed(spark, out, _closed_upto(spark, out), None, "final", evaluate_alerts)
-
-
 def rates_from(spark: SparkSession, out: str) -> DataFrame:
     """The rates of all closed windows, as written when they closed."""
     return spark.read.schema("metric string, labels map<string,string>, t timestamp, rate double").parquet(
@@ -140,10 +161,9 @@ def rates_from(spark: SparkSession, out: str) -> DataFrame:
 
 
 def late_count(spark: SparkSession, out: str) -> int:
-    try:
-        return spark.read.parquet(f"{out}/late").count()
-    except Exception:
-        return 0
+    """How many samples came too late; 0 before any batch was written."""
+    late = if_written(lambda: spark.read.parquet(f"{out}/late"))
+    return late.count() if late is not None else 0
 
 
 # ---------------------------------------------------------------- alert state
@@ -223,17 +243,18 @@ def read_alerts(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def run_windows(spark: SparkSession, folder: str, work: str, evaluate_alerts: bool) -> None:
-    q1, q2 = start_windows(sample_stream(spark, folder), work, f"{work}/checkpoint",
-                           evaluate_alerts=evaluate_alerts)
-    q1.awaitTermination()
-    q2.awaitTermination()
+    """Stream all stored samples through stage one, then close every window left."""
+    for last in (False, True):
+        if last:
+            tick(spark, work, AFTER_ALL)
+        for query in start_windows(sample_stream(spark, folder), work, f"{work}/checkpoint", evaluate_alerts=evaluate_alerts):
+            query.awaitTermination()
 
 
 def rate_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the stored samples through stage one and return the window rates."""
     work = work or scratch_dir(spark, "rate-stream")
     run_windows(spark, root, work, evaluate_alerts=False)
-    flush_values(spark, work, evaluate_alerts=False)
     return rates_from(spark, work)
 
 
@@ -241,7 +262,6 @@ def alert_stream(spark: SparkSession, root: str, work: str | None = None) -> Dat
     """Stream the stored samples through both stages and return the alert rows."""
     work = work or scratch_dir(spark, "alert-stream")
     run_windows(spark, root, work, evaluate_alerts=True)
-    flush_values(spark, work)
     start_alerts(spark, work, f"{work}/checkpoint").awaitTermination()
     return read_alerts(spark, work)
 

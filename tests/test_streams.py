@@ -26,6 +26,7 @@ def test_rate_and_alert_streams_resume_and_match_batch(spark, sf001, tmp_path):
     parts = [raw.where(us <= bounds[0]), raw.where((us > bounds[0]) & (us <= bounds[1])), raw.where(us > bounds[1])]
     os.makedirs(src)
     work, ck = str(tmp_path / "work"), str(tmp_path / "ck")
+    written = []
     for i, part in enumerate(parts):
         part.coalesce(1).write.parquet(str(tmp_path / f"tmp{i}"))
         name = [f for f in os.listdir(tmp_path / f"tmp{i}") if f.endswith(".parquet")][0]
@@ -35,10 +36,15 @@ def test_rate_and_alert_streams_resume_and_match_batch(spark, sf001, tmp_path):
                                                        max_files_per_trigger=1), work, ck)
             q1.awaitTermination()
             q2.awaitTermination()
+            written.append(sm.rates_from(spark, work).count())
     accepted = ts.parse_samples(sm.batch_equivalent_samples(raw))
     want = ts.rate(accepted, mon.DASHBOARD_GRID).select("metric", "labels", "t", "rate")
-    sm.flush_values(spark, work)
+    sm.tick(spark, work, sm.AFTER_ALL)
+    for q in sm.start_windows(sm.sample_stream(spark, src, pattern="samples-*.parquet"), work, ck):
+        q.awaitTermination()
     got = sm.rates_from(spark, work)
+    # windows close as time goes on, not at the end
+    assert 0 < written[0] < written[1] < got.count()
     assert _key(got).exceptAll(_key(want)).count() == 0
     assert _key(want).exceptAll(_key(got)).count() == 0
     late = raw.where(F.col("ingested_at") > F.col("ts") + F.expr("INTERVAL 10 MINUTES")).count()
