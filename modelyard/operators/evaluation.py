@@ -4,7 +4,7 @@ Every operator takes ``by`` columns, so the metrics of many models (or
 segments) come out of one pass. Curves are built from per-score counts: rows
 are first reduced to one row per (group, distinct score) with positive and
 negative counts (map-side combined), and only that table is ordered to form
-running totals (range by range for very large groups, see ``SCORES_PER_RANGE``).
+running totals, part by part along the scores, so that no task orders a whole group.
 
 Class 1 is the positive class; zero denominators give 0 unless stated.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.joins import null_safe_join
+from modelyard.session import stored
 
 
 def _div0(num: Column, den: Column) -> Column:
@@ -123,99 +124,47 @@ def score_counts(df: DataFrame, by: list[str], label: str = "label", score: str
         F.count_if(F.col(label) != 1).alias("neg"))
 
 
-# When some group holds more distinct scores than one task should order
-# (SCORES_PER_RANGE), the distinct scores of every group are cut into ranges at
-# global score quantiles. Running totals are then summed inside each
-# (group, range) and offset by the totals of the ranges above it, so no task
-# orders all the scores of a hot group. Smaller inputs keep one ordered window
-# per group, which needs no extra joins.
-SCORES_PER_RANGE = 2_000_000
-MAX_SCORE_RANGES = 4096
+def _totals_before(rows: DataFrame, by: list[str], **sums: Column) -> DataFrame:
+    """Per (group, part): each sum over the parts before it, as ``<name>_before``,
+    and over the whole group, as ``<name>_all``."""
+    per_part = rows.groupBy(*by, "part").agg(*[c.alias(n) for n, c in sums.items()])
+    before = Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return per_part.select(*by, "part", *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"{n}_before") for n in sums],
+                           *[F.sum(n).over(Window.partitionBy(*by)).alias(f"{n}_all") for n in sums])
 
 
-def score_ranges_needed(counts: DataFrame, by: list[str]) -> int:
-    """Number of score ranges so no (group, range) exceeds SCORES_PER_RANGE
-    distinct scores; 1 when every group fits in one task. One small job
-    returns two numbers (largest group size, total) to the driver. Ranges cut
-    at global quantiles hold about total / ranges rows each, with twice the
-    needed count as headroom for the sketch's error."""
-    sizes = counts.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
-    largest, total = sizes[0] or 0, sizes[1] or 0
-    if largest <= SCORES_PER_RANGE:
-        return 1
-    return int(min(MAX_SCORE_RANGES, 2 * -(-total // SCORES_PER_RANGE)))
-
-
-def _with_score_range(counts: DataFrame, ranges: int) -> DataFrame:
-    """Tag each (group, score) row with its score range, 0 for the lowest.
-
-    The range bounds come from one distributed quantile sketch (a scalar
-    subquery of fixed size), not from the driver.
-    """
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = counts.agg(F.percentile_approx("score", probs, 10000).alias("b")).scalar()
-    below = F.filter(F.coalesce(F.col("__bounds"), F.array().cast("array<double>")),
-                     lambda b: b < F.col("score"))
-    return counts.withColumn("__bounds", bounds).withColumn("range", F.size(below)).drop("__bounds")
-
-
-def _cumulative_desc(counts: DataFrame, by: list[str], ranges: int | None = None) -> DataFrame:
+def _cumulative_desc(counts: DataFrame, by: list[str]) -> DataFrame:
     """Running positives/negatives with score >= s, the group totals, the
     1-based position ``idx`` of each score from the highest down, and the
-    counts ``ntp``/``nfp`` at the next lower score (NULL at the lowest)."""
-    if ranges is None:
-        ranges = score_ranges_needed(counts, by)
-    if ranges <= 1:
-        o = Window.partitionBy(*by).orderBy(F.col("score").desc())
-        w = o.rowsBetween(Window.unboundedPreceding, 0)
-        g = Window.partitionBy(*by)
-        return counts.select(
-            *by, F.lit(0).alias("range"), "score", "pos", "neg",
-            F.sum("pos").over(w).alias("tps"), F.sum("neg").over(w).alias("fps"),
-            F.sum("pos").over(g).alias("P"), F.sum("neg").over(g).alias("N"),
-            F.row_number().over(o).alias("idx"), F.count(F.lit(1)).over(g).alias("n_scores"),
-            F.lead("pos").over(o).alias("ntp"), F.lead("neg").over(o).alias("nfp"))
-    c = _with_score_range(counts, ranges)
-    key = [*by, "range"]
-    head = F.max_by(F.struct("pos", "neg"), F.struct(F.col("score").isNotNull(), F.col("score")))
-    per_range = c.groupBy(*key).agg(F.sum("pos").alias("r_pos"), F.sum("neg").alias("r_neg"),
-                                    F.count(F.lit(1)).alias("r_n"), head.alias("head"))
-    down = Window.partitionBy(*by).orderBy(F.col("range").desc())
-    above = down.rowsBetween(Window.unboundedPreceding, -1)
-    g = Window.partitionBy(*by)
-    offsets = per_range.select(
-        *key,
-        F.coalesce(F.sum("r_pos").over(above), F.lit(0)).alias("o_pos"),
-        F.coalesce(F.sum("r_neg").over(above), F.lit(0)).alias("o_neg"),
-        F.coalesce(F.sum("r_n").over(above), F.lit(0)).alias("o_n"),
-        F.sum("r_pos").over(g).alias("P"), F.sum("r_neg").over(g).alias("N"),
-        F.sum("r_n").over(g).alias("n_scores"),
-        F.lead("head").over(down).alias("next_head"))
-    o = Window.partitionBy(*key).orderBy(F.col("score").desc())
+    counts ``ntp``/``nfp`` at the next lower score (NULL at the lowest).
+
+    The scores are cut into parts along (group, score); a part's running totals
+    start from what the parts before it add up to.
+    """
+    down = F.col("score").desc()
+    c = stored(counts.repartitionByRange(*by, down).withColumn("part", F.spark_partition_id()), "score-counts")
+    key, groups = [*by, "part"], Window.partitionBy(*by)
+    totals = _totals_before(c, by, p=F.sum("pos"), n=F.sum("neg"), scores=F.count("*"))
+    heads = c.groupBy(*key).agg(F.max_by(F.struct("pos", "neg"), F.struct(F.col("score").isNotNull(), F.col("score"))).alias("head"))
+    heads = heads.select(*key, F.lead("head").over(groups.orderBy("part")).alias("next_head"))
+    o = Window.partitionBy(*key).orderBy(down)
     w = o.rowsBetween(Window.unboundedPreceding, 0)
-    return null_safe_join(c, offsets, key).select(
-        *by, "range", "score", "pos", "neg",
-        (F.col("o_pos") + F.sum("pos").over(w)).alias("tps"),
-        (F.col("o_neg") + F.sum("neg").over(w)).alias("fps"),
-        "P", "N",
-        (F.col("o_n") + F.row_number().over(o)).alias("idx"),
-        "n_scores",
+    return null_safe_join(null_safe_join(c, totals, key), heads, key).select(
+        *by, "part", "score", "pos", "neg",
+        (F.col("p_before") + F.sum("pos").over(w)).alias("tps"),
+        (F.col("n_before") + F.sum("neg").over(w)).alias("fps"),
+        F.col("p_all").alias("P"), F.col("n_all").alias("N"),
+        (F.col("scores_before") + F.row_number().over(o)).alias("idx"), F.col("scores_all").alias("n_scores"),
         F.coalesce(F.lead("pos").over(o), F.col("next_head.pos")).alias("ntp"),
-        F.coalesce(F.lead("neg").over(o), F.col("next_head.neg")).alias("nfp"),
-    )
+        F.coalesce(F.lead("neg").over(o), F.col("next_head.neg")).alias("nfp"))
 
 
-def _number_down(df: DataFrame, by: list[str], name: str, ranges: int) -> DataFrame:
+def _number_down(df: DataFrame, by: list[str], name: str) -> DataFrame:
     """Add ``name``: 1-based position of each row in its group by score from
-    the highest down, counted per score range and offset like the totals."""
-    if ranges <= 1:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(F.col("score").desc())))
-    key = [*by, "range"]
-    above = Window.partitionBy(*by).orderBy(F.col("range").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = df.groupBy(*key).agg(F.count(F.lit(1)).alias("k_n")).select(
-        *key, F.coalesce(F.sum("k_n").over(above), F.lit(0)).alias("k_o"))
-    o = Window.partitionBy(*key).orderBy(F.col("score").desc())
-    return null_safe_join(df, offsets, key).withColumn(name, F.col("k_o") + F.row_number().over(o)).drop("k_o")
+    the highest down, counted per part and offset like the totals."""
+    offsets = _totals_before(df, by, kept=F.count("*"))
+    o = Window.partitionBy(*by, "part").orderBy(F.col("score").desc())
+    return null_safe_join(df, offsets, [*by, "part"]).withColumn(name, F.col("kept_before") + F.row_number().over(o))
 
 
 def roc_curve(df: DataFrame, by: list[str], label: str = "label", score: str = "score",
@@ -224,15 +173,14 @@ def roc_curve(df: DataFrame, by: list[str], label: str = "label", score: str = "
     (descending), collinear intermediate points dropped. Groups lacking a class
     give no rows."""
     counts = score_counts(df, by, label, score)
-    ranges = score_ranges_needed(counts, by)
-    cum = _cumulative_desc(counts, by, ranges).where((F.col("P") > 0) & (F.col("N") > 0))
+    cum = _cumulative_desc(counts, by).where((F.col("P") > 0) & (F.col("N") > 0))
     if drop_intermediate:
         # With one row per distinct score, the step into a point is its own
         # (pos, neg); a point is kept where the step changes.
         keep = ((F.col("idx") == 1) | (F.col("idx") == F.col("n_scores"))
                 | (F.col("pos") != F.col("ntp")) | (F.col("neg") != F.col("nfp")))
         cum = cum.where(keep)
-    pts = _number_down(cum, by, "point", ranges).select(
+    pts = _number_down(cum, by, "point").select(
         *by, "point", F.col("score").alias("threshold"),
         _div0(F.col("fps"), F.col("N")).alias("fpr"), _div0(F.col("tps"), F.col("P")).alias("tpr"))
     start = cum.where(F.col("idx") == 1).select(

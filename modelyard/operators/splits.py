@@ -1,33 +1,25 @@
 """Reproducible splits with exact sizes, and mini-batch assignment.
 
 ``randomSplit`` and ``sampleBy`` give approximate sizes and depend on the
-partitioning, so rows are instead *ranked* by a seeded hash of their key and
-cut at exact quotas. Ranking the whole table with one window would run in one
-task; instead:
-
-1. each row gets ``h = xxhash64(seed, key)`` and a bucket = the top bits of h
-   (buckets are ranges of h, so bucket order agrees with h order);
-2. rows per (group, bucket) are counted -- a small table -- and prefix-summed
-   into each bucket's offset;
-3. a window inside each bucket gives the local rank; offset + local rank is
-   the exact global rank within the group.
-
-The number of buckets grows with the table, so a bucket stays a modest
-partition at any scale. Identical copies of a row all hash alike; when copies
-may be numerous, ``collapse_copies`` first reduces them to one row with a
-multiplicity (a map-side combined aggregate), ranks those, and expands the
-copies again in bounded chunks spread over tasks.
+partitioning. Here rows follow a seeded hash of their key instead. A split
+needs no ranking: the exact hash at which each quota is full is found first,
+and every row then compares its own hash with it. Only rows that share the very
+hash at which a quota ends, such as copies of one row, are counted out.
+
+Mini-batches do need ranks. Ranking the whole table with one window would run in
+one task, so ranks are counted within ranges of the hash and offset by the
+number of rows in the ranges below. The number of ranges grows with the table.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modelyard.functions.stats import values_at_ranks
 
 ROWS_PER_BUCKET = 1_000_000
 COPY_CHUNK = 10_000
@@ -41,34 +33,22 @@ def _bucket_bits(n: int) -> int:
     return max(0, math.ceil(math.log2(max(1, n) / ROWS_PER_BUCKET))) if n > ROWS_PER_BUCKET else 0
 
 
-def rank_within(df: DataFrame, by: list[str], h: Column, tiebreak: list[Column], n_rows: int,
-                weight: str | None = None) -> DataFrame:
-    """Add ``_rank`` (1-based, per ``by`` group) ordered by (h, *tiebreak).
-
-    With ``weight`` (a multiplicity column), a row occupies ranks
-    ``_rank .. _rank + weight - 1``.
-    """
+def rank_within(df: DataFrame, by: list[str], h: Column, tiebreak: list[Column], n_rows: int) -> DataFrame:
+    """Add ``_rank`` (1-based, per ``by`` group) ordered by (h, *tiebreak)."""
     bits = _bucket_bits(n_rows)
     bucket = F.shiftright(h, 64 - bits) if bits > 0 else F.lit(0).cast("bigint")
     d = df.withColumns({"_h": h, "_bucket": bucket})
-    w_col = F.col(weight) if weight else F.lit(1)
-    counts = d.groupBy(*by, "_bucket").agg(F.sum(w_col).alias("_n"))
+    counts = d.groupBy(*by, "_bucket").agg(F.count("*").alias("_n"))
     ow = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_bucket", F.coalesce(F.sum("_n").over(ow), F.lit(0)).alias("_offset"))
-    d = d.join(offsets, [*by, "_bucket"])
     lw = Window.partitionBy(*by, "_bucket").orderBy("_h", *tiebreak)
-    if weight:
-        local = F.sum(w_col).over(lw.rowsBetween(Window.unboundedPreceding, -1))
-        d = d.withColumn("_rank", F.col("_offset") + F.coalesce(local, F.lit(0)) + 1)
-    else:
-        d = d.withColumn("_rank", F.col("_offset") + F.row_number().over(lw))
-    return d.drop("_h", "_bucket", "_offset")
-
-
-def expand_copies(df: DataFrame, count_col: str, index_col: str | None = None) -> DataFrame:
-    """Repeat each row ``count_col`` times (optionally numbering the copies
-    from 0 in ``index_col``). Rows with huge counts are first cut into chunks
-    that are spread over tasks, so no task emits a hot group alone."""
+    return d.join(offsets, [*by, "_bucket"]).withColumn("_rank", F.col("_offset") + F.row_number().over(lw)).drop(
+        "_h", "_bucket", "_offset")
+
+
+def expand_copies(df: DataFrame, count_col: str) -> DataFrame:
+    """Repeat each row ``count_col`` times. Rows with huge counts are first cut
+    into chunks that are spread over tasks, so no task emits a hot group alone."""
     cols = [c for c in df.columns if c != count_col]
     small = df.where(F.col(count_col) <= COPY_CHUNK)
     small = small.select(*cols, F.lit(0).cast("bigint").alias("_k"),
@@ -79,10 +59,7 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str | None = None) -
     chunks = chunks.repartition(F.col("_k"), *[F.col(c) for c in cols if _hashable(df, c)])
     size = F.least(F.lit(COPY_CHUNK).cast("bigint"), F.col(count_col) - F.col("_k") * COPY_CHUNK)
     big = chunks.select(*cols, "_k", F.posexplode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_p", "_c"))
-    out = small.unionByName(big)
-    if index_col:
-        out = out.withColumn(index_col, F.col("_k") * COPY_CHUNK + F.col("_p"))
-    return out.drop("_c", "_k", "_p")
+    return small.unionByName(big).drop("_c", "_k", "_p")
 
 
 def _hashable(df: DataFrame, c: str) -> bool:
@@ -127,48 +104,62 @@ def stratified_quotas(class_counts: dict, test_size: float) -> dict:
     return {c: class_counts[c] - train[c] for c in class_counts}
 
 
-def stratified_split(df: DataFrame, label: str, key: list[str], test_size: float = 0.2, seed: int = 42,
-                     collapse: bool = False, copy_index: str | None = None) -> DataFrame:
+def split_by_hash(df: DataFrame, h: Column, group: Column, sizes: dict[object, list[tuple[str, int]]],
+                  counts: dict[object, int], rest: str) -> DataFrame:
+    """Add ``split``: within each group, in the order of the hash ``h``, the first
+    rows get the first name of ``sizes`` until it has its number, and so on; what
+    is left is ``rest``. ``counts`` are the rows of each group."""
+    d = df.withColumns({"_h": h, "_group": group})
+    cuts, last = [], {}
+    for g, parts in sizes.items():
+        for name, n in parts:
+            last[g] = last.get(g, 0) + n
+            if n:
+                cuts.append((g, name, last[g] - n, last[g]))
+    found = values_at_ranks(d.select("_h", "_group"), [
+        (F.when(F.col("_group") == F.lit(g), F.col("_h")), end - 1, counts[g]) for g, _, _, end in cuts])
+
+    split, shared, before = F.lit(rest), F.lit(False), F.lit(0)
+    for (g, name, _, end), at in reversed(list(zip(cuts, found))):
+        mine, here = F.col("_group") == F.lit(g), F.col("_h") == F.lit(at.value)
+        split = F.when(mine & (F.col("_h") <= F.lit(at.value)), name).otherwise(split)
+        if at.before + at.same > end:
+            shared, before = shared | (mine & here), F.when(mine & here, at.before).otherwise(before)
+    whole = d.where(~shared).withColumn("split", split).drop("_h", "_group")
+    if all(at.before + at.same == end for (*_, end), at in zip(cuts, found)):
+        return whole
+
+    grouped, maps = collapse_copies(d.where(shared))
+    alike = Window.partitionBy("_group", "_h").orderBy(*[c for c in grouped.columns if c != "_copies"])
+    first = before + F.sum("_copies").over(alike) - F.col("_copies")
+    named = [(g, name, start, end) for g, name, start, end in cuts] + [(g, rest, last[g], counts[g]) for g in sizes]
+    parts = F.array(*[F.struct(F.lit(name).alias("split"), F.when(F.col("_group") == F.lit(g), F.greatest(
+        F.lit(0), F.least(F.col("_first") + F.col("_copies"), F.lit(end)) - F.greatest("_first", F.lit(start))))
+        .otherwise(0).alias("_n")) for g, name, start, end in named])
+    counted = grouped.withColumn("_first", first).select(
+        *[c for c in grouped.columns if c not in ("_copies", "_h", "_group")], F.inline(parts))
+    return whole.unionByName(restore_maps(expand_copies(counted.where("_n > 0"), "_n"), maps))
+
+
+def stratified_split(df: DataFrame, label: str, key: list[str], test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split`` ('train' / 'test') with exact per-class quotas.
 
     Membership depends only on the seed and the key columns, never on the
     partitioning or the row order. Rows with a NULL label are dropped.
     """
     d = df.where(F.col(label).isNotNull())
-    if collapse:
-        # class sizes count copies, so they come from the collapsed rows
-        grouped_for_counts, _ = collapse_copies(d)
-        grouped_for_counts = grouped_for_counts.persist(StorageLevel.MEMORY_AND_DISK)
-        counts = {r[0]: int(r[1]) for r in grouped_for_counts.groupBy(label).agg(F.sum("_copies")).collect()}
-    else:
-        counts = {r[0]: int(r[1]) for r in d.groupBy(label).count().collect()}
-    quotas = stratified_quotas(counts, test_size)
-    quota_col = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])[F.col(label)]
-    n = sum(counts.values())
-    h = hash_key(seed, key)
-    if not collapse:
-        ranked = rank_within(d, [label], h, [F.col(k) for k in key], n)
-        return ranked.withColumn("split", F.when(F.col("_rank") <= quota_col, "test").otherwise("train")).drop("_rank")
-    grouped, maps = grouped_for_counts, [f.name for f in d.schema.fields if isinstance(f.dataType, T.MapType)]
-    ties = [F.col(c) for c in grouped.columns if c != "_copies" and _hashable(grouped, c)]
-    ranked = rank_within(grouped, [label], h, ties, n, weight="_copies")
-    n_test = F.greatest(F.lit(0), F.least(F.col("_copies"), quota_col - F.col("_rank") + 1))
-    parts = ranked.select(*[c for c in grouped.columns if c != "_copies"], F.inline(F.array(
-        F.struct(F.lit("test").alias("split"), n_test.alias("_n")),
-        F.struct(F.lit("train").alias("split"), (F.col("_copies") - n_test).alias("_n")))))
-    return restore_maps(expand_copies(parts.where(F.col("_n") > 0), "_n", copy_index), maps)
+    counts = {r[0]: int(r[1]) for r in d.groupBy(label).count().collect()}
+    quotas = {c: [("test", n)] for c, n in stratified_quotas(counts, test_size).items()}
+    return split_by_hash(d, hash_key(seed, key), F.col(label), quotas, counts, "train")
 
 
 def three_way_split(df: DataFrame, key: list[str], val_ratio: float = 0.2, test_ratio: float = 0.1,
                     seed: int = 42) -> DataFrame:
     """Add ``split``: floor(val_ratio n) 'val' rows, floor(test_ratio n) 'test'
-    rows and the rest 'train', by seeded hash rank of the key."""
+    rows and the rest 'train', in the order of a seeded hash of the key."""
     n = df.count()
-    n_val, n_test = math.floor(val_ratio * n), math.floor(test_ratio * n)
-    ranked = rank_within(df, [], hash_key(seed, key), [F.col(k) for k in key], n)
-    split = (F.when(F.col("_rank") <= n_val, "val").when(F.col("_rank") <= n_val + n_test, "test")
-             .otherwise("train"))
-    return ranked.withColumn("split", split).drop("_rank")
+    sizes = [("val", math.floor(val_ratio * n)), ("test", math.floor(test_ratio * n))]
+    return split_by_hash(df, hash_key(seed, key), F.lit(0), {0: sizes}, {0: n}, "train")
 
 
 def assign_batches(df: DataFrame, key: list[str], batch_size: int = 32, epochs: list[int] = (0,),

@@ -47,17 +47,31 @@ def test_split_membership_ignores_partitioning(spark):
 
 
 def test_copies_are_split_without_losing_rows(spark):
-    # one row repeated many times plus distinct rows: collapse and expand keeps every copy
+    # one row repeated many times, in which the quota of its class ends, plus distinct rows
     hot = spark.range(0, 30000).select(F.lit(7).alias("k"), F.lit(1).alias("y"))
     rest = spark.range(0, 3000).select(F.col("id").alias("k"), (F.col("id") % 2).cast("int").alias("y"))
     df = hot.unionByName(rest)
-    out = sp.stratified_split(df, "y", ["k"], collapse=True)
+    out = sp.stratified_split(df, "y", ["k"])
     assert out.count() == 33000
     counts = {(r.y, r.split): r["count"] for r in out.groupBy("y", "split").count().collect()}
     quotas = sp.stratified_quotas({0: 1500, 1: 31500}, 0.2)
     assert counts[(0, "test")] == quotas[0] and counts[(1, "test")] == quotas[1]
 
 
+def test_splits_find_their_cuts_without_ranking(spark, monkeypatch):
+    from modelyard.functions import stats
+
+    monkeypatch.setattr(stats, "BRACKET_ROWS", 300)
+    df = spark.range(0, 20000).select(F.col("id").alias("k"), (F.col("id") % 5).cast("int").alias("y"))
+    out = sp.stratified_split(df, "y", ["k"])
+    assert "Window" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["count"] for r in out.where("split = 'test'").groupBy("y").count().collect()} == {800}
+    copies = spark.range(0, 1000).select((F.col("id") * 0).alias("k"))
+    for rows, n in ((df.select("k"), 20000), (copies, 1000)):
+        sizes = {r.split: r["count"] for r in sp.three_way_split(rows, ["k"]).groupBy("split").count().collect()}
+        assert sizes == {"val": n // 5, "test": n // 10, "train": n - n // 5 - n // 10}
+
+
 def test_batches_have_fixed_size(spark):
     df = spark.range(0, 1000).withColumnRenamed("id", "sample_id")
     b = sp.assign_batches(df, ["sample_id"], 32, [0, 1])

@@ -110,16 +110,22 @@ def test_auc_invariant_under_monotone_rescaling(spark):
     assert a == pytest.approx(b)
 
 
-@pytest.mark.parametrize("ranges", [1, 3])
-def test_running_totals_across_score_ranges_match_brute_force(spark, ranges):
-    # A hot group with most rows, a small group, tied scores and a null group
-    # key; the scores are cut into three ranges so totals cross range edges.
+@pytest.fixture(params=["true", "false"])
+def parts(spark, request):
+    """Small shuffles end in one part of the scores, or in several."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_running_totals_across_parts_match_brute_force(spark, parts):
+    # A hot group with most rows, a small group, tied scores and a null group key.
     rows = [("hot", round((i * 37 % 101) / 101, 2), (i * 7) % 3 == 0) for i in range(400)]
     rows += [("small", 0.5, True), ("small", 0.5, False), ("small", 0.2, True)]
     rows += [(None, 0.7, True), (None, 0.1, False)]
     df = spark.createDataFrame([(g, s, int(l)) for g, s, l in rows], "run_id string, score double, label int")
-    got = {(r.run_id, r.score): r for r in ev._cumulative_desc(ev.score_counts(df, ["run_id"]), ["run_id"],
-                                                                ranges=ranges).collect()}
+    got = {(r.run_id, r.score): r for r in ev._cumulative_desc(ev.score_counts(df, ["run_id"]), ["run_id"]).collect()}
+    assert (len({r.part for r in got.values() if r.run_id == "hot"}) > 1) == (parts == "false")
     for g in {r[0] for r in rows}:
         mine = [r for r in rows if r[0] == g]
         scores = sorted({s for _, s, _ in mine}, reverse=True)
@@ -138,7 +144,7 @@ def test_running_totals_across_score_ranges_match_brute_force(spark, ranges):
     assert len(got) == sum(len({s for g2, s, _ in rows if g2 == g}) for g in {r[0] for r in rows})
 
 
-def test_curves_same_whether_split_into_score_ranges(spark, monkeypatch):
+def test_curves_same_in_one_part_or_several(spark):
     rows = [("hot", round((i * 37 % 101) / 101, 2), int((i * 7) % 3 == 0)) for i in range(400)]
     rows += [("small", 0.5, 1), ("small", 0.5, 0), ("small", 0.2, 1), ("one_class", 0.3, 1)]
     df = spark.createDataFrame(rows, "run_id string, score double, label int")
@@ -148,9 +154,9 @@ def test_curves_same_whether_split_into_score_ranges(spark, monkeypatch):
                 for f in (ev.roc_curve, ev.pr_curve, ev.roc_auc, ev.average_precision)]
 
     whole = results()
-    monkeypatch.setattr(ev, "SCORES_PER_RANGE", 10)
-    assert ev.score_ranges_needed(ev.score_counts(df, ["run_id"]), ["run_id"]) > 1
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     split = results()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     for a, b in zip(whole, split):
         assert len(a) == len(b)
         for ra, rb in zip(a, b):
