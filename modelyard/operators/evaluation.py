@@ -180,13 +180,17 @@ def roc_curve(df: DataFrame, by: list[str], label: str = "label", score: str = "
         keep = ((F.col("idx") == 1) | (F.col("idx") == F.col("n_scores"))
                 | (F.col("pos") != F.col("ntp")) | (F.col("neg") != F.col("nfp")))
         cum = cum.where(keep)
-    pts = _number_down(cum, by, "point").select(
-        *by, "point", F.col("score").alias("threshold"),
-        _div0(F.col("fps"), F.col("N")).alias("fpr"), _div0(F.col("tps"), F.col("P")).alias("tpr"))
-    start = cum.where(F.col("idx") == 1).select(
-        *by, F.lit(0).alias("point"), F.lit(float("inf")).alias("threshold"),
-        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    return start.unionByName(pts).withColumn("point", F.col("point").cast("int"))
+    # The points are numbered after their choice, which reads them twice.
+    pts = _number_down(stored(cum.select(*by, "part", "score", "fps", "tps", "N", "P"), "roc-points"), by, "point")
+    own = F.struct(F.col("point").cast("int").alias("point"), F.col("score").alias("threshold"),
+                   _div0(F.col("fps"), F.col("N")).alias("fpr"), _div0(F.col("tps"), F.col("P")).alias("tpr"))
+    start = F.struct(F.lit(0).alias("point"), F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    return _with_start(pts, by, F.col("point") == 1, start, own)
+
+
+def _with_start(points: DataFrame, by: list[str], is_first: Column, start: Column, own: Column) -> DataFrame:
+    """One row for each point, and one more where each group's curve starts."""
+    return points.select(*by, F.inline(F.when(is_first, F.array(start, own)).otherwise(F.array(own))))
 
 
 def roc_auc(df: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
@@ -209,13 +213,12 @@ def pr_curve(df: DataFrame, by: list[str], label: str = "label", score: str = "s
     as point 0, then one point per distinct score from the highest down.
     Groups without positives give no rows."""
     cum = _cumulative_desc(score_counts(df, by, label, score), by).where(F.col("P") > 0)
-    pts = cum.select(*by, F.col("idx").cast("int").alias("point"), F.col("score").alias("threshold"),
-                     _div0(F.col("tps"), F.col("tps") + F.col("fps")).alias("precision"),
-                     _div0(F.col("tps"), F.col("P")).alias("recall"))
-    start = cum.where(F.col("idx") == 1).select(
-        *by, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
-        F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
-    return start.unionByName(pts)
+    own = F.struct(F.col("idx").cast("int").alias("point"), F.col("score").alias("threshold"),
+                   _div0(F.col("tps"), F.col("tps") + F.col("fps")).alias("precision"),
+                   _div0(F.col("tps"), F.col("P")).alias("recall"))
+    start = F.struct(F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
+                     F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
+    return _with_start(cum, by, F.col("idx") == 1, start, own)
 
 
 def average_precision(df: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:

@@ -339,9 +339,23 @@ def metric_retention(spark: SparkSession, root: str, as_of: dt.datetime = RETENT
                                            "ts", "value", "ingested_at")
 
 
-def write_retained(df: DataFrame, uri: str) -> None:
-    """Store samples partitioned by day, so retention reads only live partitions."""
-    df.withColumn("day", F.to_date(utc_wall_clock("ts"))).write.mode("overwrite").partitionBy("day").parquet(uri)
+def store_samples(df: DataFrame, table: str, uri: str) -> None:
+    """Append samples to a table of the catalog that keeps a partition for every
+    UTC day under ``uri``."""
+    (df.withColumn("day", F.to_date(utc_wall_clock("ts"))).write.mode("append").partitionBy("day").option("path", uri)
+     .saveAsTable(table))
+
+
+def drop_expired(spark: SparkSession, table: str, as_of: dt.datetime, days: int = 15) -> list[str]:
+    """Drop the table's partitions that end before the retention period and return
+    their days. No query lists or reads them again. The table does not own its
+    files; those of dropped days are left to the storage's lifecycle rules."""
+    kept_from = (as_of - dt.timedelta(days=days)).astimezone(UTC).date().isoformat()
+    found = [r[0].removeprefix("day=") for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    expired = sorted(day for day in found if day < kept_from)
+    for day in expired:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (day = DATE'{day}')")
+    return expired
 
 
 # Reference SQL (DuckDB) stating what the core queries return. Samples are

@@ -330,3 +330,21 @@ def test_bodies_that_are_not_json_are_refused(spark):
     bodies = ['{"data": [[1, 2]]}', "{'data': [[1, 2]]}", '{"data": [[1, 2]]} and more']
     df = spark.createDataFrame([(b,) for b in bodies], "body string").select(validate_body(F.col("body"), 2)["error"].alias("e"))
     assert [r.e for r in df.collect()] == [None, "unparseable", "unparseable"]
+
+
+def test_expired_days_leave_the_sample_table(spark, tmp_path):
+    from modelyard.plans import monitoring as mon
+
+    utc = dt.timezone.utc
+    rows = [("up", "{}", dt.datetime(2026, 10, day, 23, 59, tzinfo=utc), float(day), None) for day in (1, 1, 2, 3)]
+    samples = spark.createDataFrame(rows, "metric string, labels string, ts timestamp, value double, ingested_at timestamp")
+    spark.sql("DROP TABLE IF EXISTS kept_samples")
+    for half in (samples.where("value < 2"), samples.where("value >= 2")):
+        mon.store_samples(half, "kept_samples", str(tmp_path / "samples"))
+    as_of = dt.datetime(2026, 10, 17, 12, tzinfo=utc)
+    assert mon.drop_expired(spark, "kept_samples", as_of) == ["2026-10-01"]
+    assert sorted(r.value for r in spark.table("kept_samples").collect()) == [2.0, 3.0]
+    assert [r[0] for r in spark.sql("SHOW PARTITIONS kept_samples").collect()] == ["day=2026-10-02", "day=2026-10-03"]
+    assert mon.drop_expired(spark, "kept_samples", as_of) == []
+    mon.store_samples(samples.where("value = 3"), "kept_samples", str(tmp_path / "samples"))
+    assert mon.retain(spark.table("kept_samples"), as_of).count() == 3
