@@ -3,17 +3,22 @@ shingle hashes with built-in SQL functions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATOR = r"[^\p{L}\p{N}]+"
 
 
+def _words() -> Column:
+    """The lower-case words of the text, words being letters and digits."""
+    return F.array_remove(F.split(F.lower("text"), SEPARATOR), "")
+
+
 def _with_shingles(rows: DataFrame, length: int, name: str) -> DataFrame:
-    """Put all runs of ``length`` lower-case words, words being letters and
-    digits, in place of the text; rows with fewer words are left out."""
+    """Put all runs of ``length`` words in place of the text; rows with fewer
+    words are left out."""
     rest = [c for c in rows.columns if c != "text"]
-    words = rows.select(*rest, F.array_remove(F.split(F.lower("text"), SEPARATOR), "").alias("words"))
+    words = rows.select(*rest, _words().alias("words"))
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - length + 1, F.lit(1))),
                        lambda at: F.array_join(F.slice("words", at, length), " "))
     return words.where(F.size("words") >= length).select(*rest, runs.alias(name))
@@ -29,11 +34,26 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, contain
     Documents that have one of these hashes are then compared with the item on the
     exact shingles.
 
-    Items and documents with fewer than ``shingle`` words, null and empty ones
-    included, match nothing. Rows that repeat an item_id are judged one by one
-    and reported once, with the largest containment; so are repeated doc_ids. A
-    null id matches nothing.
+    An item with fewer than ``shingle`` words is one shingle of its own length, so
+    a single common word is found wherever it stands. Items and documents without
+    words, null ones included, match nothing. Rows that repeat an item_id are
+    judged one by one and reported once, with the largest containment; so are
+    repeated doc_ids. A null id matches nothing.
     """
+    length = F.least(F.size(_words()), F.lit(shingle))
+    lengths = sorted(r[0] for r in items.select(length.alias("n")).where("n > 0").distinct().collect())
+    found = _contained(docs, items.where(length == shingle), shingle, containment)
+    for n in lengths:
+        if n < shingle:
+            found = found.union(_contained(docs, items.where(length == n), n, containment))
+    if lengths in ([], [shingle]):
+        return found
+    best = F.max_by(F.struct("shared", "item_shingles", "containment"), "containment").alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+
+
+def _contained(docs: DataFrame, items: DataFrame, shingle: int, containment: float) -> DataFrame:
+    """``contained_items`` for items of at least ``shingle`` words."""
     asked = _with_shingles(items.where("item_id is not null and text is not null").select("item_id", "text"), shingle,
                            "item").select("item_id", F.array_distinct("item").alias("item"))
     spare = F.floor(F.round(F.size("item") * (1 - containment), 6)).cast("int")

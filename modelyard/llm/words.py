@@ -2,9 +2,9 @@
 
 A word is a maximal run of bytes outside a separator set; the default set is
 the ASCII white space (space and bytes 9 to 13), which leaves words unchanged
-otherwise. Fingerprints come from running polynomial sums, so every word and
-every run of consecutive words costs a few array operations, however long the
-text is.
+otherwise. Fingerprints come from running polynomial sums modulo two primes, so
+every word and every run of consecutive words costs a few array operations,
+however long the text is.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ import pyarrow as pa
 SPACES = bytes([32, *range(9, 14)])
 CHUNK_BYTES = 1 << 18
 
-_BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+PRIMES = 4294967291, 4294967279
+_BYTE_BASE, _WORD_BASE = (2654435769, 3339675911), (2246822519, 3266489917)
+_powers: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,28 +33,37 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers_of(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n-1 of an odd base and of its inverse, modulo 2**64."""
-    have = _powers.get(base)
+def _powers_of(base: int, prime: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to n-1 of a base and of its inverse, modulo a prime."""
+    have = _powers.get((base, prime))
     if have is None or len(have[0]) < n:
-        size = max(n, CHUNK_BYTES)
-        both = []
-        for b in (base, pow(base, -1, 1 << 64)):
-            steps = np.full(size, b, np.uint64)
-            steps[0] = 1
-            both.append(np.multiply.accumulate(steps))
+        size, both = max(n, CHUNK_BYTES), []
+        for b in (base, pow(base, -1, prime)):
+            powers = np.ones(1, np.uint64)
+            while len(powers) < size:
+                more = powers[: size - len(powers)] * np.uint64(pow(b, len(powers), prime)) % np.uint64(prime)
+                powers = np.concatenate([powers, more])
+            both.append(powers)
         have = (both[0], both[1])
         if size <= 1 << 22:
-            _powers[base] = have
+            _powers[base, prime] = have
     return have
 
 
-def _run_sums(values: np.ndarray, base: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Position-free polynomial sums of values[first:last] for many runs."""
-    up, down = _powers_of(base, len(values) + 1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=total[1:])
-    return (total[last] - total[first]) * down[first]
+def _run_sums(values: np.ndarray, bases: tuple[int, int], first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Position-free polynomial sums of values[first:last] for many runs, one
+    modulo each prime."""
+    found, of_bytes = [], bases is _BYTE_BASE
+    for base, prime in zip(bases, map(np.uint64, PRIMES)):
+        up, down = _powers_of(base, int(prime), len(values) + 1)
+        # Sums of up to 2**23 terms of byte values stay below 2**64 as they are.
+        terms = (values if of_bytes else values % prime) * up[: len(values)]
+        if not of_bytes or len(values) >= 1 << 23:
+            terms %= prime
+        total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(terms, out=total[1:])
+        found.append((total[last] - total[first]) % prime * down[first] % prime)
+    return found[0] << np.uint64(32) | found[1]
 
 
 @dataclass

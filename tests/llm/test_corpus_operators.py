@@ -212,6 +212,43 @@ def test_contained_items_match_brute_force(spark, rows):
     assert found == {(1, 7): (16, 16), (3, 7): (15, 16)}
 
 
+@pytest.mark.parametrize("containment", [0.8, 0.5])
+def test_items_of_any_length_match_brute_force(spark, containment):
+    rng = random.Random(21)
+    docs = [(k, _words(rng, rng.randrange(0, 400), "ab")) for k in range(40)] + [(40, None), (41, "")]
+    items = [(k, _words(rng, rng.randrange(1, 12), "ab")) for k in range(30)] + [(3, "aaa"), (30, None), (31, " .")]
+
+    def runs(text, n):
+        words = (text or "").split()
+        return {tuple(words[k: k + n]) for k in range(len(words) - n + 1)}
+
+    expected = {}
+    for item_id, item in items:
+        n = min(5, len((item or "").replace(".", "").split()))
+        for doc_id, doc in docs if n else []:
+            share = len(runs(item, n) & runs(doc, n)) / len(runs(item, n))
+            if share >= containment:
+                expected[doc_id, item_id] = max(share, expected.get((doc_id, item_id), 0))
+    found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string"), containment=containment)
+    assert {(r.doc_id, r.item_id): r.containment for r in found.collect()} == pytest.approx(expected)
+
+
+def test_words_made_of_swapped_halves_stay_apart(spark, tmp_path):
+    # Made up: two unlike words on which running sums modulo a power of two agree.
+    one, two = "a", "b"
+    for _ in range(10):
+        one, two = one + two, two + one
+    docs = spark.createDataFrame([(1, f"{one} " * 60), (2, f"{two} " * 60)], "doc_id long, text string")
+    assert [r.n_removed for r in without_repeats(docs).collect()] == [0, 0]
+    assert all(r.kept for r in near_copies(docs).collect())
+    path = str(tmp_path / "tokens")
+    write_token_shards(docs, queries.tokenizer_file(), path)
+    assert len({r.ids_crc32 for r in read_token_shards(spark, path).collect()}) == 2
+    train_ngrams(docs.where("doc_id = 1"), str(tmp_path / "model"))
+    assert sorted(r.n_known for r in score_texts(docs, str(tmp_path / "model")).collect()) == [1, 61]
+
+
 def test_wavelet_matrix_answers_from_its_planes():
     ids = np.random.default_rng(2).integers(0, 300, 5000).astype(np.uint32)
     matrix = WaveletMatrix.of(ids, 9)
