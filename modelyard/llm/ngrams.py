@@ -8,6 +8,8 @@ white space after folding A-Z to a-z, and every text closes with an end token.
 An n-gram's key joins the position of its context, the n-gram without the last
 word, among those one word shorter and the position of its last word. Before the
 first word of a text stands a context of its own, one past the last position.
+A shard's sorted keys are stored as their lower halves, with where each value of
+their upper bits starts.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from modelyard.llm.words import Words, chunks, mix
 END = np.uint64(0x454E44)
 SHARD_BYTES = 32 << 20
 FLUSH_TOKENS = 1 << 22
+# Larger pieces of text repeat more of their n-grams, which are looked up once.
+LOOKUP_BYTES = 1 << 20
+KEYS_PER_START = 16
 COUNTS = "shard long, keys binary, counts binary"
 
 
@@ -37,7 +42,7 @@ def _save(folder: str, name: str, values: np.ndarray) -> None:
 
 
 def _load(folder: str, name: str) -> np.ndarray:
-    return np.load(os.path.join(folder, f"{name}.npy"), mmap_mode="r")
+    return np.asarray(np.load(os.path.join(folder, f"{name}.npy"), mmap_mode="r"))
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +129,7 @@ class _Sorted:
         self.discounts = _discounts(self.tally[1:5])
 
     def place(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where ascending keys stand in a shard that has keys, and which do."""
+        """Where keys stand in a shard that has keys, and which do."""
         place = np.minimum(np.searchsorted(self.keys[shard], keys), self.sizes[shard] - 1)
         return place, self.keys[shard][place] == keys
 
@@ -171,6 +176,31 @@ class _Grams(_Sorted):
     def __init__(self, folder: str, length: int, shorter: int, types: int):
         super().__init__(folder, length)
         self.contexts, self.types, self.bits = shorter + 1, types, types.bit_length()
+        self.starts, self.shifts = self._files("starts", _load), _load(folder, f"sizes-{length}")[:, 1].astype(np.uint64)
+
+    def least_key(self, shard: int) -> int:
+        return _first_context(shard, len(self.sizes), self.contexts) << self.bits
+
+    def whole_keys(self, shard: int) -> np.ndarray:
+        """The keys of a shard as they were saved."""
+        upper = np.repeat(np.arange(len(self.starts[shard]) - 1, dtype=np.uint64), np.diff(self.starts[shard]))
+        upper = upper << self.shifts[shard] >> np.uint64(32) << np.uint64(32)
+        return (upper | self.keys[shard]) + np.uint64(self.least_key(shard))
+
+    def place(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lower, starts, last = self.keys[shard], self.starts[shard], self.sizes[shard] - 1
+        keys = keys - np.uint64(self.least_key(shard))
+        upper, wanted = keys >> self.shifts[shard], keys.astype(np.uint32)
+        inside = np.minimum(upper, np.uint64(len(starts) - 2))
+        low, end = starts[inside].astype(np.int64), starts[inside + np.uint64(1)].astype(np.int64)
+        steps = int((end - low).max(initial=0)).bit_length()
+        high = end
+        for _ in range(steps):
+            middle = (low + high) >> 1
+            less = (lower[np.minimum(middle, last)] < wanted) & (middle < high)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        at = np.minimum(low, last)
+        return at, (low < end) & (lower[at] == wanted) & (upper == inside)
 
     def open_counts(self) -> None:
         super().open_counts()
@@ -212,7 +242,7 @@ class _Grams(_Sorted):
         inside = positions[: np.searchsorted(positions, self.size)]
         for k, own in _runs(self.shard_at(inside)):
             place = inside[own] - self.before[k]
-            out[own] = (self.keys[k][place] & np.uint64((1 << self.bits) - 1) if self.length == 2
+            out[own] = (self.keys[k][place] & np.uint32((1 << self.bits) - 1) if self.length == 2
                         else _load(self.folder, f"endings-{self.length}-{k}")[place])
         return out
 
@@ -299,11 +329,14 @@ def train_ngrams(docs: DataFrame, folder: str, order: int = 3) -> None:
 
     The longest n-grams count their occurrences, shorter ones the distinct words
     before them. Null and empty texts count as texts without words. An empty
-    table gives a model that finds every token equally unlikely. The bits of the
-    number of distinct words and of distinct n-grams below the order may sum to 63.
+    table gives a model that finds every token equally unlikely. There may be 2**32
+    distinct words; the bits of their number and of that of distinct n-grams below
+    the order may sum to 63.
     """
     if order < 2:
         raise ValueError("the order of an n-gram model is at least 2")
+    if "://" in folder:
+        raise ValueError(f"an n-gram model needs a folder that is mounted on all machines, not {folder}")
     os.makedirs(folder)
     _save(folder, "order", np.array(order))
     texts = docs.select("text")
@@ -323,7 +356,9 @@ def train_ngrams(docs: DataFrame, folder: str, order: int = 3) -> None:
         _save(folder, f"sizes-1-{key[0]}", np.array([len(keys), counts.sum()]))
         return pa.table({"shard": [key[0].as_py()]})
 
-    texts.mapInArrow(count_words, COUNTS).groupBy("shard").applyInArrow(merge_words, "shard long").collect()
+    found = texts.mapInArrow(count_words, COUNTS).groupBy("shard").applyInArrow(merge_words, "shard long").collect()
+    if not all(os.path.exists(os.path.join(folder, f"sizes-1-{r.shard}.npy")) for r in found):
+        raise FileNotFoundError(f"the driver does not see what workers wrote to {folder}")
     _collect(folder, "sizes-1", shards, 2)
     for length in range(2, order + 1):
         _count_grams(texts, folder, length, order, shards)
@@ -346,8 +381,13 @@ def _count_grams(texts: DataFrame, folder: str, length: int, order: int, shards:
     def merge(key: tuple, group: pa.Table) -> pa.Table:
         shard, model = key[0].as_py(), NgramModel(folder, length - 1)
         keys, counts = _merged(group)
-        _save(folder, f"keys-{length}-{shard}", keys)
-        _save(folder, f"sizes-{length}-{shard}", np.array([len(keys)]))
+        inside = keys - np.uint64(_first_context(shard, shards, contexts) << bits)
+        most = int(inside[-1])
+        shift = np.uint64(min(32, max(0, most.bit_length() - (len(keys) // KEYS_PER_START).bit_length())))
+        starts = np.searchsorted(inside >> shift, np.arange((most >> int(shift)) + 2, dtype=np.uint64))
+        _save(folder, f"starts-{length}-{shard}", starts.astype(np.uint32))
+        _save(folder, f"keys-{length}-{shard}", inside.astype(np.uint32))
+        _save(folder, f"sizes-{length}-{shard}", np.array([len(keys), shift], np.int64))
         if length == order:
             _save_counts(folder, length, shard, counts, keys, bits,
                          (_first_context(shard, shards, contexts), _first_context(shard + 1, shards, contexts)))
@@ -366,13 +406,13 @@ def _count_grams(texts: DataFrame, folder: str, length: int, order: int, shards:
             _save_counts(folder, 1, shard, spread)
         else:
             shorter = NgramModel(folder, length - 1).grams[-1]
-            _save_counts(folder, length - 1, shard, spread, shorter.keys[shard], bits, (
+            _save_counts(folder, length - 1, shard, spread, shorter.whole_keys(shard), bits, (
                 _first_context(shard, shards, shorter.contexts), _first_context(shard + 1, shards, shorter.contexts)))
         return pa.table({"shard": [shard]})
 
     (texts.mapInArrow(count, COUNTS).groupBy("shard").applyInArrow(merge, COUNTS)
      .groupBy("shard").applyInArrow(merge_shorter, "shard long").collect())
-    _collect(folder, f"sizes-{length}", shards, 1)
+    _collect(folder, f"sizes-{length}", shards, 2)
     _collect(folder, f"tally-{length - 1}", shards, 6)
     if length == order:
         _collect(folder, f"tally-{length}", shards, 6)
@@ -387,7 +427,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[np.ndarray
     """The keys of many texts together, about FLUSH_TOKENS at a time."""
     keys, size = [], 0
     for batch in batches:
-        for words in chunks(batch["text"], fold=True):
+        for words in chunks(batch["text"], fold=True, size=LOOKUP_BYTES):
             keys.append(keys_of(words))
             size += len(keys[-1])
             if size >= FLUSH_TOKENS:
@@ -410,7 +450,7 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
         model = NgramModel.open(folder)
         for batch in batches:
             rows = [np.zeros((5, 0))]
-            for words in chunks(batch["text"], fold=True):
+            for words in chunks(batch["text"], fold=True, size=LOOKUP_BYTES):
                 ids, counts = model.words.find(_tokens(words))
                 starts = _starts(words)
                 chance = model.probability(ids, starts)

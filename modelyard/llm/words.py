@@ -37,7 +37,7 @@ def _powers_of(base: int, prime: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n-1 of a base and of its inverse, modulo a prime."""
     have = _powers.get((base, prime))
     if have is None or len(have[0]) < n:
-        size, both = max(n, CHUNK_BYTES), []
+        size, both = max(1 << n.bit_length(), CHUNK_BYTES), []
         for b in (base, pow(base, -1, prime)):
             powers = np.ones(1, np.uint64)
             while len(powers) < size:
