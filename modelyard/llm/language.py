@@ -163,7 +163,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     rows = usable.groupBy("lang").count().withColumn(
         "limit", F.lit(2.0 ** 31) * F.least(F.lit(1.0), F.lit(SAMPLE_PER_LANGUAGE) / F.col("count")))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31))
-    sample = usable.join(rows, "lang").where(draw < F.col("limit"))
+    # One short row for each language; the model takes half a megabyte for each.
+    sample = usable.join(F.broadcast(rows), "lang").where(draw < F.col("limit"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
