@@ -12,13 +12,16 @@ def test_body_validation(spark):
     # request bodies made up for the test
     bodies = ['{"data": [[1, 2, 3]]}', '{"data": []}', '{"data": [[1, "a", 3]]}', '{"data": [[1, 2]]}',
               '{"inputs": [[1, 2, 3]]}', '{"data": [[1, 2, 3]', '[[1, 2, 3]]', '{"data": [["NaN", 2, 3]]}',
-              '{"data": [[1, null, 3]]}', '{"data": [1, 2, 3]}', '{"data": [[1, 2, 3], [4, 5, 6]]}']
+              '{"data": [[1, null, 3]]}', '{"data": [1, 2, 3]}', '{"data": [[1, 2, 3], [4, 5, 6]]}',
+              '{"data": [[1, 2, 3]]} {"x": 1}', '{"data": [[1, 2, 3]]} junk}', '{"data": [[1, 2, 3]]}, {"x": 1}',
+              ' {"data": [[1, 2, 3]]} \n']
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     got = {r.i: (r.p.error, r.p.rows) for r in df.select("i", validate_body(F.col("body"), 3).alias("p")).collect()}
     assert got[0] == (None, [[1.0, 2.0, 3.0]])
     assert [got[i][0] for i in range(1, 11)] == ["empty", "not_numeric", "wrong_width", "unparseable", "unparseable",
                                                   "unparseable", "not_numeric", "not_numeric", "unparseable", None]
     assert len(got[10][1]) == 2
+    assert [got[i][0] for i in range(11, 15)] == ["unparseable"] * 3 + [None]
 
 
 def test_canary_routing(spark):
