@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +73,7 @@ class Words:
 
     ``bounds[d]:bounds[d + 1]`` are the words of text ``d`` and
     ``texts[d]:texts[d + 1]`` its bytes in ``data``; ``rows`` is the slice of the
-    column the texts came from.
+    column the texts came from; ``values`` is what each byte counts as.
     """
 
     rows: slice
@@ -81,7 +82,12 @@ class Words:
     first: np.ndarray
     last: np.ndarray
     bounds: np.ndarray
-    hashes: np.ndarray
+    values: np.ndarray
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The fingerprint of every word."""
+        return mix(_run_sums(self.values[self.data], _BYTE_BASE, self.first, self.last))
 
     def spans(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Fingerprints of any stretches of the bytes."""
@@ -135,5 +141,4 @@ def _words_of(data: np.ndarray, texts: np.ndarray, is_word: np.ndarray, table: n
     starts[edge] = inside[1:-1][edge]
     ends[edge - 1] = inside[1:-1][edge - 1]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    hashes = mix(_run_sums(table[data], _BYTE_BASE, first, last))
-    return Words(rows, data, texts, first, last, np.searchsorted(first, texts), hashes)
+    return Words(rows, data, texts, first, last, np.searchsorted(first, texts), table)
