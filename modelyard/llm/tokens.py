@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.wavelet import Plane, WaveletMatrix
-from modelyard.llm.words import SPACES, chunks, mix
+from modelyard.llm.words import SPACES, chunks
 
 SHARD_TOKENS = 1 << 21
 CACHED_PIECES = 1 << 20
