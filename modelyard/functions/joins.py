@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
 
 def left_join(fact: DataFrame, dim: DataFrame, on: str | list[str]) -> DataFrame:
     """Left equi-join of a fact table to a dimension; NULL keys match nothing."""

@@ -157,7 +157,7 @@ def start_windows(raw: DataFrame, out: str, checkpoint: str, grid: ts.Grid = mon
 def rates_from(spark: SparkSession, out: str) -> DataFrame:
     """The rates of all closed windows, as written when they closed."""
     return spark.read.schema("metric string, labels map<string,string>, t timestamp, rate double").parquet(
-        f"{out}/rates")
+        f"{out}/rates").select("metric", "labels", "t", "rate")
 
 
 def late_count(spark: SparkSession, out: str) -> int:
