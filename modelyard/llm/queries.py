@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +51,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_web_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to a web archive and describe what reading it gives."""
-    path, archive_id = scratch_dir(spark, "archive"), str(uuid.uuid4())
-    write_archive(_table(spark, folder, "pages"), path, archive_id)
-    return archived_pages(read_archive(spark, path, archive_id))
+    path = scratch_dir(spark, "archive")
+    write_archive(_table(spark, folder, "pages"), path)
+    return archived_pages(read_archive(spark, path))
 
 
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,13 @@ small made-up texts."""
 
 from __future__ import annotations
 
+import glob
+import gzip
 import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -136,12 +139,49 @@ def test_mix_meets_targets_and_repeats_itself(spark):
 def test_archive_round_trip(spark, tmp_path):
     shared, long = "x" * 1500, "é\r\n\r\nWARC/1.1\r\n" * 9000
     pages = [(1, "http://a/\r\nb", shared), (5, None, shared), (2, "u", "tiny"), (3, "u", "tiny"), (4, "u", None),
-             (6, "u", long), (7, "u", "")]
-    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "warc"), "made-up-id")
-    found = {r.page_id: tuple(r)[1:] for r in archived_pages(read_archive(spark, str(tmp_path / "warc"), "made-up-id")).collect()}
+             (6, "u", long), (7, "u", ""), (8, "u", "é" * 200_001), (None, "u", shared)]
+    path = str(tmp_path / "warc")
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    found = {r.page_id: tuple(r)[1:] for r in archived_pages(read_archive(spark, path)).collect()}
     assert found == {p: (len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest(),
                          "revisit" if p == 1 else "response", 5 if p == 1 else None) for p, _, h in pages}
 
+    data = b"".join(gzip.open(f).read() for f in glob.glob(f"{path}/*.gz"))
+    heads = re.findall(rb"WARC/1.1\r\n(WARC-Type.*?)\r\n\r\n", data, re.S)
+    assert len(heads) == len(pages) + 2 + 6
+    for head in heads:
+        for name in (b"WARC-Record-ID", b"WARC-Date", b"WARC-Target-URI", b"Content-Length"):
+            assert head.count(name + b": ") == 1
+        assert (b"WARC-Profile" in head) == head.startswith(b"WARC-Type: revisit")
+    assert sum(b"WARC-Segment-Total-Length" in head for head in heads) == 2
+
+
+def test_archive_without_pages(spark, tmp_path):
+    write_archive(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "warc"))
+    assert archived_pages(read_archive(spark, str(tmp_path / "warc"))).isEmpty()
+
+
+def _record(kind: str, block: bytes, **fields: str) -> bytes:
+    """A made-up record as another writer might lay it out."""
+    head = "".join(f"{name.replace('_', '-')}:  {value}\r\n" for name, value in fields.items())
+    return f"WARC/1.0\r\ncontent-length: {len(block)}\r\nWARC-Type: {kind}\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    image = bytes(range(256)) * 600
+    records = [_record("warcinfo", b"software: made up\r\n", WARC_Record_ID="<urn:a>", Content_Type="application/warc-fields"),
+               _record("response", http + b"\nWARC/1.0\r\n\n", WARC_Record_ID="<urn:b>", WARC_Target_URI="<http://b/>",
+                       Content_Type="application/http;\r\n msgtype=response"),
+               _record("response", http + image, WARC_Record_ID="<urn:c>", WARC_Target_URI="http://c/",
+                       Content_Type="application/http")]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(gzip.compress(r) for r in records))
+    chunks = read_archive(spark, str(tmp_path / "other.warc.gz"))
+    assert [tuple(r) for r in chunks.where("not parted").select("record", "url", "record_type", "chunk").collect()] == [
+        ("<urn:a>", None, "warcinfo", b"software: made up\r\n"), ("<urn:b>", "http://b/", "response", b"\nWARC/1.0\r\n\n")]
+    assert {(r.payload_bytes, r.payload_digest) for r in archived_pages(chunks).collect()} == {
+        (len(p), hashlib.sha1(p).hexdigest()) for p in (b"\nWARC/1.0\r\n\n", image)}
+
 
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_ngram_model_is_a_distribution_and_beats_word_counts(spark, sf01, tmp_path, order):
