@@ -153,11 +153,8 @@ def mlp_training(spark: SparkSession, tables: str, out: str) -> DataFrame:
     result = mlp.train_mlp(spark, tables, f"{out}/mlp")
     run_id = models.run_id_for("mlp", now.isoformat())
     mlp.log_training(spark, result, tables, run_id, now)
-    running = [(run_id, h["epoch"], r["batch"], r["loss"], r["accuracy"])
-               for h in result.history for shard in h["running"] for r in shard]
-    if running:
-        spark.createDataFrame(running, "run_id string, epoch int, batch int, running_loss double, "
-                                       "running_accuracy double").write.mode("append").parquet(f"{out}/running")
+    progress = mlp.training_progress(spark, result)
+    progress.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{out}/running")
     return mlp.history_frame(spark, result)
 
 
