@@ -1,5 +1,5 @@
-"""Test items that stand inside documents, found by an exact prefix filter on
-shingle hashes with built-in SQL functions."""
+"""Test items that stand inside documents, found by MinHash sketches of the items
+with built-in SQL functions."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATOR = r"[^\p{L}\p{N}]+"
+LEAST_HITS = 4
 
 
 def _words() -> Column:
@@ -28,11 +29,12 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, contain
     """(doc_id, item_id, shared, item_shingles, containment) for every document
     that holds at least ``containment`` of a test item's distinct shingles.
 
-    An item of n shingles is looked up by its
-    floor((1 - containment) * n) + 1 smallest shingle hashes: a document that
-    holds enough of the item cannot lack them all, however much longer it is.
-    Documents that have one of these hashes are then compared with the item on the
-    exact shingles.
+    Items are partitioned by size, doubling from one partition to the next, and an
+    item's sketch is its smallest shingle hashes, as many as its partition needs.
+    An item of n shingles of which a document holds enough lacks at most
+    floor((1 - containment) * n) of them there, however much longer the document
+    is. So documents that hold all hashes of its sketch but that many are compared
+    with it on the exact shingles, and none is missed.
 
     An item with fewer than ``shingle`` words is one shingle of its own length, so
     a single common word is found wherever it stands. Items and documents without
@@ -56,14 +58,20 @@ def _contained(docs: DataFrame, items: DataFrame, shingle: int, containment: flo
     """``contained_items`` for items of at least ``shingle`` words."""
     asked = _with_shingles(items.where("item_id is not null and text is not null").select("item_id", "text"), shingle,
                            "item").select("item_id", F.array_distinct("item").alias("item"))
-    spare = F.floor(F.round(F.size("item") * (1 - containment), 6)).cast("int")
-    sketches = asked.select("item_id", F.explode(F.slice(F.array_sort(
-        F.transform("item", lambda s: F.xxhash64(s))), F.lit(1), spare + 1)).alias("key"))
+    def missing(size: Column) -> Column:
+        return F.floor(F.round(size * (1 - containment), 6)).cast("int")
+
+    partition = F.pow(F.lit(2), F.ceil(F.log2(F.size("item"))))
+    hashes = F.array_sort(F.array_distinct(F.transform("item", lambda s: F.xxhash64(s))))
+    sketches = asked.select("item_id", missing(F.size("item")).alias("missing"),
+                            F.slice(hashes, F.lit(1), missing(partition) + LEAST_HITS).alias("sketch"))
+    sketches = sketches.select("item_id", (F.size("sketch") - F.col("missing")).alias("needed"), F.explode("sketch").alias("key"))
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     # The outer form keeps Spark from building every run twice to test for none.
     runs = _with_shingles(texts, shingle, "runs").select("doc_id", F.explode_outer("runs").alias("run"))
-    met = (runs.select("doc_id", F.xxhash64("run").alias("key")).join(sketches, "key")
-           .select("doc_id", "item_id").distinct())
+    met = (runs.select("doc_id", F.xxhash64("run").alias("key")).join(sketches, "key").groupBy("doc_id", "item_id")
+           .agg(F.count_distinct("key").alias("hits"), F.min("needed").alias("needed"))
+           .where("hits >= needed").select("doc_id", "item_id"))
     both = (_with_shingles(texts.join(met, "doc_id"), shingle, "runs").join(asked, "item_id")
             .withColumn("shared", F.size(F.array_intersect("item", "runs"))))
     share = F.col("shared") / F.size("item")

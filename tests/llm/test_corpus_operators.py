@@ -252,6 +252,27 @@ def test_contained_items_match_brute_force(spark, rows):
     assert found == {(1, 7): (16, 16), (3, 7): (15, 16)}
 
 
+def test_damaged_items_are_found_up_to_the_threshold(spark):
+    rng = random.Random(8)
+    docs = [(k, _words(rng, 1500)) for k in range(12)]
+    items, expected = [], {}
+    for item_id in range(150):
+        doc_id, text = rng.choice(docs)
+        words = text.split()
+        start, length = rng.randrange(1000), rng.randrange(5, 300)
+        item = words[start: start + length]
+        for _ in range(rng.randrange(0, 2 + length // 20)):
+            item[rng.randrange(length)] = "zzzz"
+        items.append((item_id, " ".join(item)))
+        own, whole = ({tuple(w[k: k + 5]) for k in range(len(w) - 4)} for w in (item, words))
+        if 10 * len(own & whole) >= 8 * len(own):
+            expected[doc_id, item_id] = len(own & whole), len(own)
+    assert 50 < len(expected) < 140
+    found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): (r.shared, r.item_shingles) for r in found.collect()} == expected
+
+
 @pytest.mark.parametrize("containment", [0.8, 0.5])
 def test_items_of_any_length_match_brute_force(spark, containment):
     rng = random.Random(21)
