@@ -14,53 +14,63 @@ LEAF = 256
 
 
 class BallTree:
-    """Vectors in leaves of at most LEAF, each with its centre, radius and
-    smallest id. Every split halves a node along its widest direction, so equal
-    vectors do no harm."""
+    """Nodes of vectors, each with its centre, radius and smallest id. A node of more
+    than LEAF vectors is halved along its widest direction, so equal vectors do no
+    harm."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.leaves: list[np.ndarray] = []
-        open_ = [np.arange(len(ids))]
-        while open_:
-            own = open_.pop()
+        self.members, self.children = [np.arange(len(ids))], []
+        for own in self.members:
             if len(own) <= LEAF:
-                self.leaves.append(own)
+                self.children.append(None)
                 continue
             points = vectors[own]
             far = points[np.argmax(((points - points[0]) ** 2).sum(1))]
             other = points[np.argmax(((points - far) ** 2).sum(1))]
             order = own[np.lexsort((ids[own], points @ (other - far)))]
-            open_ += [order[: len(own) // 2], order[len(own) // 2:]]
-        self.centres = np.array([vectors[own].mean(0) for own in self.leaves])
+            self.children.append((len(self.members), len(self.members) + 1))
+            self.members += [order[: len(own) // 2], order[len(own) // 2:]]
+        self.centres = np.array([vectors[own].mean(0) for own in self.members])
         self.radii = np.array([np.sqrt(((vectors[own] - c) ** 2).sum(1).max())
-                               for own, c in zip(self.leaves, self.centres)])
-        self.least_ids = np.array([ids[own].min() for own in self.leaves])
+                               for own, c in zip(self.members, self.centres)])
+        self.least_ids = np.array([ids[own].min() for own in self.members])
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int) -> tuple:
-        """The best k (score, id) per query, at least as good as its floor
-        score. Leaves are visited from the highest upper bound down; a query
-        skips a leaf that cannot beat its current kth result."""
-        bounds = queries @ self.centres.T + np.sqrt((queries ** 2).sum(1))[:, None] * self.radii
-        bounds = np.floor(bounds + 1e-6 * (1 + np.abs(bounds)))
+        """The best k (score, id) per query, at least as good as its floor score.
+
+        Queries go down the tree together. Each enters the child of the higher upper
+        bound first, and a node whose bound cannot beat its kth result so far is left
+        out with all below it."""
+        lengths = np.sqrt((queries ** 2).sum(1))
         scores = np.full((len(queries), k), -np.inf)
         ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-        order = np.argsort(-bounds, axis=1)
-        for turn in range(len(self.leaves)):
-            leaf = order[:, turn]
-            best = bounds[np.arange(len(queries)), leaf]
-            worst = np.maximum(scores[:, -1], floor)
-            open_ = (best > worst) | ((best == worst) & (
-                (scores[:, -1] < worst) | (self.least_ids[leaf] < ids[:, -1])))
-            if not (best >= worst).any():
-                break
-            for at in np.unique(leaf[open_]):
-                rows = np.flatnonzero(open_ & (leaf == at))
-                own = self.leaves[at]
+
+        def bound(node: int, rows: np.ndarray) -> np.ndarray:
+            found = queries[rows] @ self.centres[node] + lengths[rows] * self.radii[node]
+            return np.floor(found + 1e-6 * (1 + np.abs(found)))
+
+        def visit(node: int, rows: np.ndarray, best: np.ndarray) -> None:
+            worst = np.maximum(scores[rows, -1], floor[rows])
+            rows = rows[(best > worst) | ((best == worst) & (
+                (scores[rows, -1] < worst) | (self.least_ids[node] < ids[rows, -1])))]
+            if not len(rows):
+                return
+            if self.children[node] is None:
+                own = self.members[node]
                 found = queries[rows] @ self.vectors[own].T
                 found[self.ids[own][None, :] == query_ids[rows][:, None]] = -np.inf
                 scores[rows], ids[rows] = _best(
                     np.hstack([scores[rows], found]), np.hstack([ids[rows], np.broadcast_to(self.ids[own], found.shape)]), k)
+                return
+            left, right = self.children[node]
+            bounds = {left: bound(left, rows), right: bound(right, rows)}
+            leftward = bounds[left] >= bounds[right]
+            for child, some in ((left, leftward), (right, ~leftward), (right, leftward), (left, ~leftward)):
+                visit(child, rows[some], bounds[child][some])
+
+        every = np.arange(len(queries))
+        visit(0, every, bound(0, every))
         return scores, ids
 
 
