@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators import evaluation as ev
 from modelyard.operators import training as tr
-from modelyard.plans import holdout, mlp, models, releases, returns, sales, tracking
+from modelyard.plans import holdout, mlp, models, releases, returns, sales, tracking, tuning
 from modelyard.functions.columns import utc_wall_clock
 from modelyard.session import build_session, stored
 from modelyard.sources import sinks, tracker
@@ -145,6 +145,11 @@ def gated_training(spark: SparkSession, tables: str, out: str, model_type: str =
     return row
 
 
+def classifier_tuning(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Choose the classifier's tree depth, log every candidate and save the chosen model."""
+    return tuning.search_depth(spark, tables, f"{out}/tuning")
+
+
 def mlp_training(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Train the dense network, appending the run, its parameters and its metrics
     of every epoch to the tracker tables that the tracker queries read. The running
@@ -201,7 +206,7 @@ def release(spark: SparkSession, tables: str, out: str) -> DataFrame:
 JOBS = {"sales_etl": sales_etl, "preprocess_samples": preprocess_samples, "tree_models": tree_models, "gated_training": gated_training,
         "mlp_training": mlp_training, "evaluation_logging": evaluation_logging,
         "deployment_validation": deployment_validation, "promote": promote, "release": release,
-        "return_scoring": return_scoring, "return_backtest": return_backtest}
+        "return_scoring": return_scoring, "return_backtest": return_backtest, "classifier_tuning": classifier_tuning}
 
 
 def main(argv: list[str] | None = None) -> None:
