@@ -16,6 +16,15 @@ SAMPLE_PER_LANGUAGE = 1000
 PASSES = 4
 UNDETERMINED = "und"
 SCALE = 100.0
+ROWS_AT_ONCE = 256
+
+
+def _few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, as texts take several times their size as
+    Python strings."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
 
 def _has_letter(text: str | None) -> bool:
@@ -64,7 +73,7 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     """In how many texts each feature stands; the last entry counts the texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((1 << FEATURE_BITS) + 1, np.int64)
-        for batch in batches:
+        for batch in _few_at_once(batches):
             for text in batch["text"].to_pylist():
                 total[_distinct(text)] += 1
             total[-1] += len(batch)
@@ -167,7 +176,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     sample = usable.join(F.broadcast(rows), "lang").where(draw < F.col("limit"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_at_once(batches):
             kept = [(lang, draw, *_counted(text)) for lang, draw, text in
                     zip(batch["lang"].to_pylist(), batch["draw"].to_pylist(), batch["text"].to_pylist())
                     if _has_letter(text)]
@@ -204,7 +213,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_at_once(batches):
             names, scores = held.value.predict(batch["text"].to_pylist())
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
 
