@@ -33,7 +33,7 @@ from modelyard.functions.columns import label_key
 from modelyard.operators import timeseries as ts
 from modelyard.plans import monitoring as mon
 from modelyard.session import scratch_dir
-from modelyard.sources.tables import SCHEMAS, if_written
+from modelyard.sources.tables import SCHEMAS, if_written, stream_table
 
 LATENESS_S = 600
 MARGIN_S = 60
@@ -48,9 +48,11 @@ ALERT_SCHEMA = ("alert string, labels map<string,string>, t timestamp, state str
 
 def sample_stream(spark: SparkSession, folder: str, table: str = "metric_samples",
                   max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
-    """The samples as a stream with their declared schema (files matching
-    ``pattern``, by default the table's own file)."""
-    r = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}.parquet")
+    """The samples as a stream with their declared schema: the stored table, or
+    the files of the folder that match ``pattern``."""
+    if pattern is None:
+        return stream_table(spark, folder, table, max_files_per_trigger)
+    r = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(folder)

@@ -67,3 +67,12 @@ def test_request_stream_equals_batch(spark, sf001, tmp_path):
     got = rq.request_stream_scoring(spark, sf001, str(tmp_path / "req"))
     want = rq.score_requests(read_table(spark, sf001, "inference_requests"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_requests_stored_as_several_files_are_all_scored(spark, sf001, tmp_path):
+    requests = read_table(spark, sf001, "inference_requests")
+    requests.repartition(3).write.parquet(str(tmp_path / "inference_requests.parquet"))
+    got = rq.request_stream_scoring(spark, str(tmp_path), str(tmp_path / "req"))
+    want = rq.score_requests(requests)
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
